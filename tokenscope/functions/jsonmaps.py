@@ -22,7 +22,7 @@ def dedupe_keys_last_wins(m: Column) -> Column:
         ),
         lambda e: F.struct(
             e["key"].alias("key"),
-            F.element_at(F.filter(entries, lambda o: o["key"] == e["key"]), -1)["value"].alias("value"),
+            F.try_element_at(F.filter(entries, lambda o: o["key"] == e["key"]), F.lit(-1))["value"].alias("value"),
         ),
     )
     has_repeats = F.size(F.array_distinct(F.map_keys(m))) < F.size(m)

@@ -30,6 +30,11 @@ def ts_to_epoch_ms(ts: Column) -> Column:
     return F.timestamp_diff("MILLISECOND", _epoch(), ts)
 
 
+def hour_start(ts: Column) -> Column:
+    """``ts`` truncated to the clock hour, staying ``timestamp_ntz`` (``date_trunc`` would not)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def iso_timestamp_text(ts: Column) -> Column:
     """``YYYY-MM-DDTHH:MM:SS`` plus ``.ffffff`` only when the fraction is not zero."""
     whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")

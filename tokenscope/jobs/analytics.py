@@ -166,3 +166,17 @@ def tool_result_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.user_daily_rollup(inputs.events(spark, data_dir))
+
+
+def run_readonly_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The worked example SELECT over both tables, with ``min_tokens`` bound to 1."""
+    from tokenscope.plans.readonly_sql import PRACTICE_TOKENS_SELECT, run_select
+
+    tables = {"events": inputs.events(spark, data_dir), "employees": inputs.employees(spark, data_dir)}
+    return run_select(spark, tables, PRACTICE_TOKENS_SELECT, {"min_tokens": 1})
+
+
+def live_token_rate_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tokenscope.plans.live import live_token_rate_by_model as rate
+
+    return rate(inputs.live_records(spark, data_dir))

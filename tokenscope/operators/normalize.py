@@ -31,10 +31,10 @@ from tokenscope.schemas import (
     RESOURCE_COLUMNS,
 )
 
-_MESSAGE_DDL = (
+MESSAGE_DDL = (
     "body STRING, attributes MAP<STRING, VARIANT>, resource MAP<STRING, VARIANT>, _malformed STRING"
 )
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_malformed", "allowSingleQuotes": "false"}
+JSON_OPTIONS = {"columnNameOfCorruptRecord": "_malformed", "allowSingleQuotes": "false"}
 _ROOT_ONLY_DDL = "_malformed STRING"
 _ENDS_LIKE_OBJECT = r"\}[ \t\r\n]*$"
 
@@ -65,14 +65,14 @@ def explode_log_events(batches: DataFrame, spread: bool = True) -> DataFrame:
     return events
 
 
-def _is_object_message(message: Column, decoded: Column) -> Column:
+def is_object_message(message: Column, decoded: Column) -> Column:
     """True when ``message`` is JSON text of an object with nothing but white space after it.
 
     ``from_json`` flags a record both for malformed text and for a member of the wrong type (an
     ``attributes`` array, say); only in the second case is the message still an object, which a
     root-only decode settles. That second decode runs only for flagged rows.
     """
-    root_ok = F.from_json(message, _ROOT_ONLY_DDL, _JSON_OPTIONS)["_malformed"].isNull()
+    root_ok = F.from_json(message, _ROOT_ONLY_DDL, JSON_OPTIONS)["_malformed"].isNull()
     well_formed = F.when(decoded["_malformed"].isNull(), F.lit(True)).otherwise(root_ok)
     return F.coalesce(
         message.isNotNull() & decoded.isNotNull() & message.rlike(_ENDS_LIKE_OBJECT) & well_formed,
@@ -85,10 +85,10 @@ def decode_messages(events: DataFrame) -> DataFrame:
 
     Repeated keys are collapsed to their last value. ``message`` is dropped.
     """
-    decoded = F.from_json(F.col("message"), _MESSAGE_DDL, _JSON_OPTIONS)
+    decoded = F.from_json(F.col("message"), MESSAGE_DDL, JSON_OPTIONS)
     staged = events.withColumn("_decoded", decoded)
     message = F.col("message")
-    is_object = _is_object_message(message, F.col("_decoded"))
+    is_object = is_object_message(message, F.col("_decoded"))
     staged = staged.withColumn("_is_object", is_object)
     body = (
         F.when(message.isNull(), F.lit("{}"))
@@ -164,6 +164,13 @@ def normalize_events(batches: DataFrame) -> DataFrame:
     return typed.select(*[c for c in EVENT_COLUMNS if c != "total_tokens"], total.alias("total_tokens"))
 
 
+def _key_matches(plain: str):
+    def matches(entry: Column) -> Column:
+        return F.replace(entry["key"], F.lit("."), F.lit("_")) == F.lit(plain)
+
+    return matches
+
+
 def with_flattened_maps(events: DataFrame, attribute_keys: Iterable[str], resource_keys: Iterable[str]) -> DataFrame:
     """Adds one text column ``attr_<key>`` / ``res_<key>`` per given key, dots as underscores.
 
@@ -187,11 +194,8 @@ def with_flattened_maps(events: DataFrame, attribute_keys: Iterable[str], resour
                 suffix += 1
             taken.add(target.lower())
             plain = name[len(prefix):]
-            matches = F.filter(
-                F.map_entries(F.col(map_col)),
-                lambda e, plain=plain: F.replace(e["key"], F.lit("."), F.lit("_")) == F.lit(plain),
-            )
-            additions.append(F.element_at(matches, 1)["value"].alias(target))
+            matches = F.filter(F.map_entries(F.col(map_col)), _key_matches(plain))
+            additions.append(F.try_element_at(matches, F.lit(1))["value"].alias(target))
     return out.select("*", *additions)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokenscope.functions.timefmt import duration_label
+from tokenscope.functions.timefmt import duration_label, hour_start
 
 
 def global_metrics(events: DataFrame) -> DataFrame:
@@ -140,11 +140,6 @@ def weekly_active_users(events: DataFrame) -> DataFrame:
     )
 
 
-def hour_start(ts):
-    """``ts`` truncated to the clock hour, staying ``timestamp_ntz`` (``date_trunc`` would not)."""
-    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
-
-
 def hourly_tokens_series(events: DataFrame) -> DataFrame:
     """Events and tokens for every clock hour (``ts`` truncated to the hour) that has events."""
     return (

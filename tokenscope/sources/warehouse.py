@@ -86,11 +86,7 @@ def write_version(df: DataFrame, table: str, partition_by: list[str] | None = No
     """
     version = new_version_id()
     observation = Observation(f"rows_{version.replace('-', '_')}")
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    if partition_by:
-        observed = observed.repartition(*partition_by)
-        if sort_within:
-            observed = observed.sortWithinPartitions(*partition_by, *sort_within)
+    observed = _laid_out(df.observe(observation, F.count(F.lit(1)).alias("rows")), partition_by, sort_within)
     writer = observed.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -98,6 +94,18 @@ def write_version(df: DataFrame, table: str, partition_by: list[str] | None = No
     return version, int(observation.get["rows"])
 
 
+def _laid_out(df: DataFrame, partition_by: list[str] | None, sort_within: list[str] | None) -> DataFrame:
+    """Groups rows by the partition columns and sorts them inside each task before a write.
+
+    ``rebalance`` hash-partitions by the partition columns and lets adaptive execution split an
+    oversized partition (a very busy day) across tasks and merge small ones, without the extra
+    sampling pass a range partitioning would cost.
+    """
+    if not partition_by:
+        return df
+    return df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *(sort_within or []))
+
+
 def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = None,
                   sort_within: list[str] | None = None, note: str | None = None) -> int:
     """Writes ``df`` as the new current version of ``table`` and returns the rows written."""
@@ -132,10 +140,9 @@ def append_aligned(df: DataFrame, spark_table: DataFrame, path: str, partition_b
         ]
     )
     observation = Observation(f"appended_{uuid.uuid4().hex[:8]}")
-    observed = aligned.observe(observation, F.count(F.lit(1)).alias("rows"))
+    observed = _laid_out(aligned.observe(observation, F.count(F.lit(1)).alias("rows")), partition_by, None)
     writer = observed.write.mode("append")
     if partition_by:
-        observed = observed.repartition(*partition_by)
-        writer = observed.write.mode("append").partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return int(observation.get["rows"])
