@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 
 _INT_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 _DECIMAL_TEXT = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
+# Text that a JSON number or boolean and a JSON string can both decode to, with different
+# meanings ("1.9" the string is unreadable, 1.9 the number reads as 1).
+_AMBIGUOUS_TEXT = r"^(true|false|NaN|-?Infinity|-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)$"
+# Text of a value that may be an unset numeric zero or false rather than the string "0".
+_MAYBE_UNSET_TEXT = r"^(false|-?0+(\.0+)?([eE][+-]?[0-9]+)?)$"
 
 
 def _text(v: Column) -> Column:
@@ -69,3 +74,30 @@ def prompt_length_from(primary: Column, fallback: Column) -> Column:
     '0' and 'abc' are set values, so they do not fall back (they give 0 and null).
     """
     return F.when(_is_unset(primary), lenient_long(fallback)).otherwise(lenient_long(primary))
+
+
+# Fast paths over the text of a value (``from_json`` into ``map<string, string>``), which is what
+# the vast majority of events carry. ``typed`` supplies the VARIANT of the same value, read again
+# only for the rare texts whose meaning depends on the JSON type.
+
+
+def long_from_text(text: Column, typed) -> Column:
+    """``lenient_long`` from a value's text, consulting ``typed()`` only when the text is ambiguous."""
+    from_digits = F.regexp_extract(text, _INT_TEXT, 1).try_cast("bigint")
+    return F.when(text.rlike(_INT_TEXT), from_digits).when(text.rlike(_AMBIGUOUS_TEXT), lenient_long(typed()))
+
+
+def double_from_text(text: Column) -> Column:
+    """``lenient_double`` from a value's text; JSON numbers and numeric strings read alike."""
+    value = F.when(text.rlike(_DECIMAL_TEXT), F.regexp_extract(text, _DECIMAL_TEXT, 1).try_cast("double"))
+    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+    return F.when(finite, value)
+
+
+def prompt_length_from_text(primary: Column, fallback: Column, typed_primary, typed_fallback) -> Column:
+    """``prompt_length_from`` over value texts; the JSON type is consulted only for zero-like texts."""
+    return (
+        F.when(primary.rlike(_MAYBE_UNSET_TEXT), prompt_length_from(typed_primary(), typed_fallback()))
+        .when(primary.isNull() | (primary == ""), long_from_text(fallback, typed_fallback))
+        .otherwise(long_from_text(primary, typed_primary))
+    )

@@ -1,12 +1,28 @@
-"""Loading the input tables of a data folder."""
+"""Loading the input tables of a data folder.
+
+Analytical jobs read the event table the way a dashboard does: from storage, after one load.
+The first job that needs a folder's events normalises its log batches into a stored event table
+(partitioned by ``event_date``) in the session's scratch warehouse; later jobs in the same
+session read that table, so each message is decoded once per session rather than once per
+query, and every query gets column pruning and partition pruning on the stored Parquet.
+Jobs whose work is the decoding itself use ``raw_events`` instead.
+"""
 
 from __future__ import annotations
 
+import os
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenscope.operators.normalize import normalize_events
 from tokenscope.schemas import EMPLOYEE, LIVE_RECORD, PREDICT_REQUEST
+from tokenscope.session import scratch_dir
 from tokenscope.sources.log_batches import read_log_batches
+from tokenscope.sources.warehouse import current_commit, table_dir
+
+_loaded: dict[tuple[str, str], str] = {}
+_lock = threading.Lock()
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,11 +33,25 @@ def log_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log_batches(spark, table_path(data_dir, "log_batches"))
 
 
-def events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event table derived from the folder's log batches (every delivered copy kept)."""
+def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event table derived lazily from the folder's log batches (every delivered copy kept)."""
     return normalize_events(log_batches(spark, data_dir))
 
 
+def events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's event table, loaded into storage once per session and read from there."""
+    from tokenscope.plans.ingest import EVENTS, load_events, write_events
+
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    with _lock:
+        warehouse = _loaded.get(key)
+        if warehouse is None or current_commit(spark, table_dir(warehouse, EVENTS)) is None:
+            warehouse = scratch_dir(spark, "warehouse")
+            write_events(raw_events(spark, data_dir), warehouse)
+            _loaded[key] = warehouse
+    return load_events(spark, warehouse, core_only=True)
+
+
 def employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(EMPLOYEE).parquet(table_path(data_dir, "employees"))
 

@@ -19,8 +19,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokenscope.functions.coerce import lenient_double, lenient_long, prompt_length_from
-from tokenscope.functions.jsonmaps import dedupe_keys_last_wins, variant_map_to_text
+from pyspark.sql import types as T
+
+from tokenscope.functions.coerce import double_from_text, long_from_text, prompt_length_from_text
+from tokenscope.functions.jsonmaps import dedupe_keys_last_wins
 from tokenscope.functions.text import normalize_key
 from tokenscope.functions.timefmt import epoch_ms_text_to_ts
 from tokenscope.schemas import (
@@ -32,14 +34,14 @@ from tokenscope.schemas import (
 )
 
 MESSAGE_DDL = (
-    "body STRING, attributes MAP<STRING, VARIANT>, resource MAP<STRING, VARIANT>, _malformed STRING"
+    "body STRING, attributes MAP<STRING, STRING>, resource MAP<STRING, STRING>, _malformed STRING"
 )
 JSON_OPTIONS = {"columnNameOfCorruptRecord": "_malformed", "allowSingleQuotes": "false"}
 _ROOT_ONLY_DDL = "_malformed STRING"
 _ENDS_LIKE_OBJECT = r"\}[ \t\r\n]*$"
 
-def _empty_variant_map() -> Column:
-    return F.create_map().cast("map<string,variant>")
+def _empty_text_map() -> Column:
+    return F.create_map().cast("map<string,string>")
 
 
 def explode_log_events(batches: DataFrame, spread: bool = True) -> DataFrame:
@@ -81,9 +83,11 @@ def is_object_message(message: Column, decoded: Column) -> Column:
 
 
 def decode_messages(events: DataFrame) -> DataFrame:
-    """Adds ``body``, ``_attributes``, ``_resource`` (``map<string, variant>``) and ``_is_object``.
+    """Adds ``body``, ``raw_attributes`` and ``raw_resource`` (text maps) and ``_is_object``.
 
-    Repeated keys are collapsed to their last value. ``message`` is dropped.
+    Values are text: strings unquoted, numbers and booleans as their JSON text, nested values as
+    JSON text, JSON null as NULL. Repeated keys are collapsed to their last value. ``message`` is
+    kept for the rare values whose JSON type matters (see ``normalize_events``).
     """
     decoded = F.from_json(F.col("message"), MESSAGE_DDL, JSON_OPTIONS)
     staged = events.withColumn("_decoded", decoded)
@@ -99,14 +103,14 @@ def decode_messages(events: DataFrame) -> DataFrame:
     def member(name: str) -> Column:
         m = F.col(f"_decoded.{name}")
         return F.when(F.col("_is_object") & m.isNotNull(), dedupe_keys_last_wins(m)).otherwise(
-            _empty_variant_map()
+            _empty_text_map()
         )
 
     return staged.select(
-        *[c for c in events.columns if c != "message"],
+        *events.columns,
         body.alias("body"),
-        member("attributes").alias("_attributes"),
-        member("resource").alias("_resource"),
+        member("attributes").alias("raw_attributes"),
+        member("resource").alias("raw_resource"),
         F.col("_is_object"),
     )
 
@@ -115,18 +119,28 @@ def _lookup(m: str, key: str) -> Column:
     return F.try_element_at(F.col(m), F.lit(key))
 
 
-_MEASURE_KEYS = ["prompt_length", "prompt.length", *INTEGER_MEASURES, "cost_usd"]
+_TYPED_KEYS = ["prompt_length", "prompt.length", *INTEGER_MEASURES]
+# Second, narrow reading of a message: the integer measures with their JSON types. A struct field
+# takes the last of repeated keys, like the text maps.
+_TYPED_SCHEMA = T.StructType(
+    [T.StructField("attributes", T.StructType([T.StructField(k, T.VariantType()) for k in _TYPED_KEYS]))]
+)
+
 
+def _typed(key: str):
+    def value() -> Column:
+        return F.from_json(F.col("message"), _TYPED_SCHEMA, JSON_OPTIONS)["attributes"][key]
 
-def _measure_slot(key: str) -> str:
-    return "_v" + str(_MEASURE_KEYS.index(key))
+    return value
 
 
 def normalize_events(batches: DataFrame) -> DataFrame:
     """Log batches -> the event table (columns of ``tokenscope.schemas.EVENT``, in order).
 
     Repeated deliveries and repeated elements all stay; see ``dedupe_events`` for unique ids.
-    Three projections keep each decoded map computed once per row.
+    Messages are decoded once into text maps. Measures are read from the text; only a value
+    whose text means different things as a JSON string and as a JSON number or boolean (such as
+    ``1.9`` or ``0``) sends its message through a second, narrow typed reading.
     """
     decoded = decode_messages(explode_log_events(batches))
     records = ["record_logStream", "record_year", "record_month", "record_day"]
@@ -134,9 +148,9 @@ def normalize_events(batches: DataFrame) -> DataFrame:
         "id",
         epoch_ms_text_to_ts(F.col("timestamp")).alias("ts"),
         "body",
-        variant_map_to_text(F.col("_attributes")).alias("raw_attributes"),
-        variant_map_to_text(F.col("_resource")).alias("raw_resource"),
-        *[_lookup("_attributes", k).alias(_measure_slot(k)) for k in _MEASURE_KEYS],
+        "raw_attributes",
+        "raw_resource",
+        "message",
         *records,
     )
     columns: dict[str, Column] = {
@@ -147,19 +161,22 @@ def normalize_events(batches: DataFrame) -> DataFrame:
     }
     for name, key in ATTRIBUTE_COLUMNS.items():
         columns[name] = _lookup("raw_attributes", key)
-    columns["prompt_length"] = prompt_length_from(
-        F.col(_measure_slot("prompt_length")), F.col(_measure_slot("prompt.length"))
+    columns["prompt_length"] = prompt_length_from_text(
+        _lookup("raw_attributes", "prompt_length"),
+        _lookup("raw_attributes", "prompt.length"),
+        _typed("prompt_length"),
+        _typed("prompt.length"),
     )
     for name in INTEGER_MEASURES:
-        columns[name] = lenient_long(F.col(_measure_slot(name)))
-    columns["cost_usd"] = lenient_double(F.col(_measure_slot("cost_usd")))
+        columns[name] = long_from_text(_lookup("raw_attributes", name), _typed(name))
+    columns["cost_usd"] = double_from_text(_lookup("raw_attributes", "cost_usd"))
     for name, key in RESOURCE_COLUMNS.items():
         columns[name] = _lookup("raw_resource", key)
     columns["raw_attributes"] = F.col("raw_attributes")
     columns["raw_resource"] = F.col("raw_resource")
     for name in records:
         columns[name] = F.col(name)
-    typed = maps.select(*[expr.alias(name) for name, expr in columns.items() if name in EVENT_COLUMNS])
+    typed = maps.select(*[expr.alias(name) for name, expr in columns.items()])
     total = F.coalesce("input_tokens", F.lit(0)) + F.coalesce("output_tokens", F.lit(0))
     return typed.select(*[c for c in EVENT_COLUMNS if c != "total_tokens"], total.alias("total_tokens"))
 
