@@ -33,8 +33,14 @@ def _feature_stages(labels: list[str]) -> list:
     ]
 
 
-def forest(num_trees: int = 50, seed: int = 42, max_depth: int = 12) -> RandomForestRegressor:
-    """Random forest over both features at every split (few features, so no subsampling)."""
+def forest(num_trees: int = 50, seed: int = 42, max_depth: int = 10, max_bins: int = 4096) -> RandomForestRegressor:
+    """Random forest over both features at every split (few features, so no subsampling).
+
+    Many bins give fine split thresholds on prompt length: with coarse bins the last bin lumps
+    the longest ordinary prompts together with rare prompts hundreds of times longer, and their
+    predictions go far off. Split candidates come from a bounded sample, so the bin count does
+    not grow the work with the data.
+    """
     return RandomForestRegressor(
         featuresCol="features",
         labelCol="label",
@@ -42,7 +48,8 @@ def forest(num_trees: int = 50, seed: int = 42, max_depth: int = 12) -> RandomFo
         numTrees=num_trees,
         seed=seed,
         maxDepth=max_depth,
-        maxBins=128,
+        maxBins=max_bins,
+        minInstancesPerNode=1,
         featureSubsetStrategy="all",
         subsamplingRate=1.0,
     )
