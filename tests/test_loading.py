@@ -104,3 +104,16 @@ def test_rollup_merge_is_idempotent_and_equals_batch(spark, sf0001, scratch):
     assert _bag(load_rollup(spark, table), cols) == _bag(user_daily_rollup(events), cols)
     totals = load_rollup(spark, table).agg(F.sum("cost_usd")).first()[0]
     assert totals == pytest.approx(user_daily_rollup(events).agg(F.sum("cost_usd")).first()[0])
+
+
+def test_append_uses_keys_recorded_at_load(spark, scratch):
+    first = make_batches(spark, [{"logEvents": [
+        {"id": "1", "timestamp": "1000", "message": '{"attributes": {"a.b": "x", "a_b": "w"}}'}]}])
+    keys = ["a.b", "a_b"]
+    ingest.write_events(ingest.with_flattened_maps(normalize_events(first), keys, []), scratch,
+                        attribute_keys=keys, resource_keys=[])
+    second = make_batches(spark, [{"logEvents": [
+        {"id": "2", "timestamp": "2000", "message": '{"attributes": {"a_b": "q", "a.b": "y"}}'}]}])
+    ingest.append_batches(spark, second, scratch)
+    got = {r["id"]: r["attr_a_b"] for r in ingest.load_events(spark, scratch).collect()}
+    assert got == {"1": "x", "2": "q"}

@@ -44,14 +44,16 @@ def _empty_text_map() -> Column:
     return F.create_map().cast("map<string,string>")
 
 
-def explode_log_events(batches: DataFrame, spread: bool = True) -> DataFrame:
+def explode_log_events(batches: DataFrame, spread: bool = True, stream_partitions: int | None = None) -> DataFrame:
     """One row per element of ``logEvents``; null or empty arrays give no rows.
 
     Carries the batch's ``logStream``, ``year``, ``month`` and ``day`` as ``record_*``.
 
     With ``spread``, when the scan yields fewer partitions than the cluster has cores (a few
     large row groups), the events are hash-partitioned by ``id`` so message decoding uses every
-    core. A large input already has one task per file split and is left alone: no shuffle.
+    core. A large input already has one task per file split and is left alone: no shuffle. A
+    stream's micro-batches cannot be inspected ahead of time; with ``stream_partitions`` its
+    events are spread over that many tasks in every micro-batch.
     """
     events = batches.select(
         F.col("logStream").alias("record_logStream"),
@@ -60,7 +62,10 @@ def explode_log_events(batches: DataFrame, spread: bool = True) -> DataFrame:
         F.col("day").alias("record_day"),
         F.inline("logEvents"),
     )
-    if spread and not batches.isStreaming:
+    if batches.isStreaming:
+        if stream_partitions:
+            events = events.repartition(stream_partitions, "id")
+    elif spread:
         cores = batches.sparkSession.sparkContext.defaultParallelism
         if batches.rdd.getNumPartitions() < cores:
             events = events.repartition(cores, "id")
@@ -134,7 +139,7 @@ def _typed(key: str):
     return value
 
 
-def normalize_events(batches: DataFrame) -> DataFrame:
+def normalize_events(batches: DataFrame, stream_partitions: int | None = None) -> DataFrame:
     """Log batches -> the event table (columns of ``tokenscope.schemas.EVENT``, in order).
 
     Repeated deliveries and repeated elements all stay; see ``dedupe_events`` for unique ids.
@@ -142,7 +147,7 @@ def normalize_events(batches: DataFrame) -> DataFrame:
     whose text means different things as a JSON string and as a JSON number or boolean (such as
     ``1.9`` or ``0``) sends its message through a second, narrow typed reading.
     """
-    decoded = decode_messages(explode_log_events(batches))
+    decoded = decode_messages(explode_log_events(batches, stream_partitions=stream_partitions))
     records = ["record_logStream", "record_year", "record_month", "record_day"]
     maps = decoded.select(
         "id",
@@ -181,39 +186,55 @@ def normalize_events(batches: DataFrame) -> DataFrame:
     return typed.select(*[c for c in EVENT_COLUMNS if c != "total_tokens"], total.alias("total_tokens"))
 
 
-def _key_matches(plain: str):
+def _first_entry_of(keys: list[str]):
+    def matches(entry: Column) -> Column:
+        return entry["key"].isin(*keys)
+
+    return matches
+
+
+def _named_like(plain: str):
     def matches(entry: Column) -> Column:
         return F.replace(entry["key"], F.lit("."), F.lit("_")) == F.lit(plain)
 
     return matches
 
 
-def with_flattened_maps(events: DataFrame, attribute_keys: Iterable[str], resource_keys: Iterable[str]) -> DataFrame:
-    """Adds one text column ``attr_<key>`` / ``res_<key>`` per given key, dots as underscores.
+def with_flattened_maps(
+    events: DataFrame, attribute_keys: Iterable[str], resource_keys: Iterable[str], exact: bool = True
+) -> DataFrame:
+    """Adds one text column ``attr_<key>`` / ``res_<key>`` per key, dots as underscores.
 
-    When two keys of one event map to the same column (``a.b`` and ``a_b``), the key written
-    first in that event wins. Column names that differ only by case get a numeric suffix, since
-    Parquet readers are case-insensitive by default.
+    With ``exact`` the keys are the maps' own keys: a column fed by one key is a plain map lookup;
+    when several keys map to one column (``a.b`` and ``a_b``), the one written first in each
+    event wins. Without ``exact`` the keys are column-name forms and any map key with that form
+    qualifies (first in the event wins). Column names that differ only by case get a numeric
+    suffix, since Parquet readers are case-insensitive by default.
     """
-    out = events
     taken = {c.lower() for c in events.columns}
     additions: list[Column] = []
     for prefix, map_col, keys in (
         ("attr_", "raw_attributes", attribute_keys),
         ("res_", "raw_resource", resource_keys),
     ):
-        names = sorted({prefix + normalize_key(k) for k in keys})
-        for name in names:
+        by_name: dict[str, list[str]] = {}
+        for k in sorted(set(keys)):
+            by_name.setdefault(prefix + normalize_key(k), []).append(k)
+        for name in sorted(by_name):
+            sources = by_name[name]
             target = name
             suffix = 2
             while target.lower() in taken:
                 target = f"{name}_{suffix}"
                 suffix += 1
             taken.add(target.lower())
-            plain = name[len(prefix):]
-            matches = F.filter(F.map_entries(F.col(map_col)), _key_matches(plain))
-            additions.append(F.try_element_at(matches, F.lit(1))["value"].alias(target))
-    return out.select("*", *additions)
+            if exact and len(sources) == 1:
+                value = F.try_element_at(F.col(map_col), F.lit(sources[0]))
+            else:
+                matcher = _first_entry_of(sources) if exact else _named_like(name[len(prefix):])
+                value = F.try_element_at(F.filter(F.map_entries(F.col(map_col)), matcher), F.lit(1))["value"]
+            additions.append(value.alias(target))
+    return events.select("*", *additions)
 
 
 def discover_keys(events: DataFrame, map_col: str, cap: int = 10_000) -> list[str]:

@@ -9,9 +9,11 @@ on ``user_email`` or ``ts`` skip row groups by their min/max statistics.
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,9 +43,19 @@ class IngestResult:
     resource_keys: list[str] = field(default_factory=list)
 
 
-def write_events(events: DataFrame, warehouse: str, name: str = EVENTS) -> int:
-    """Replaces the stored event table with ``events``; returns the rows written."""
-    return replace_table(events, table_dir(warehouse, name), partition_by=EVENT_PARTITION, sort_within=EVENT_SORT)
+def write_events(events: DataFrame, warehouse: str, name: str = EVENTS,
+                 attribute_keys: list[str] | None = None, resource_keys: list[str] | None = None) -> int:
+    """Replaces the stored event table with ``events``; returns the rows written.
+
+    The attribute and resource keys behind the flattened columns are recorded with the commit,
+    so later appends can fill those columns by exact key.
+    """
+    note = None
+    if attribute_keys is not None or resource_keys is not None:
+        note = json.dumps({"attribute_keys": list(attribute_keys or []), "resource_keys": list(resource_keys or [])})
+    return replace_table(
+        events, table_dir(warehouse, name), partition_by=EVENT_PARTITION, sort_within=EVENT_SORT, note=note
+    )
 
 
 def load_events(spark: SparkSession, warehouse: str, name: str = EVENTS, core_only: bool = False) -> DataFrame:
@@ -95,12 +107,21 @@ def ingest(
     table is replaced only once the new version is completely written.
     """
     events = normalize_events(read_log_batches(spark, log_path, log_format))
-    if attribute_keys is None:
-        attribute_keys = discover_keys(events, "raw_attributes", key_cap)
-    if resource_keys is None:
-        resource_keys = discover_keys(events, "raw_resource", key_cap)
-    wide = with_flattened_maps(events, attribute_keys, resource_keys)
-    written = write_events(wide, warehouse)
+    discovering = attribute_keys is None or resource_keys is None
+    if discovering:
+        # Key discovery and the write both need the decoded events; keep them (spilling to disk
+        # when large) so each message is decoded once. Lost blocks are recomputed from lineage.
+        events = events.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if attribute_keys is None:
+            attribute_keys = discover_keys(events, "raw_attributes", key_cap)
+        if resource_keys is None:
+            resource_keys = discover_keys(events, "raw_resource", key_cap)
+        wide = with_flattened_maps(events, attribute_keys, resource_keys)
+        written = write_events(wide, warehouse, attribute_keys=attribute_keys, resource_keys=resource_keys)
+    finally:
+        if discovering:
+            events.unpersist()
     employees_written = None
     if employee_path is not None:
         employees_written = load_employee_directory(spark, employee_path, warehouse, employee_format)
@@ -126,11 +147,24 @@ def append_batches(spark: SparkSession, batches: DataFrame, warehouse: str) -> i
     if current is None:
         raise FileNotFoundError(f"no event table to append to under {warehouse}")
     stored = spark.read.parquet(current.path)
-    attrs, res = flattened_keys(stored.columns)
-    new_events = with_flattened_maps(normalize_events(batches), attrs, res)
+    recorded = _recorded_keys(current.note)
+    if recorded is not None:
+        attrs, res = recorded
+        new_events = with_flattened_maps(normalize_events(batches), attrs, res)
+    else:
+        attrs, res = flattened_keys(stored.columns)
+        new_events = with_flattened_maps(normalize_events(batches), attrs, res, exact=False)
     return append_aligned(new_events, stored, current.path, partition_by=EVENT_PARTITION)
 
 
+def _recorded_keys(note: str | None) -> tuple[list[str], list[str]] | None:
+    try:
+        keys = json.loads(note or "")
+        return list(keys["attribute_keys"]), list(keys["resource_keys"])
+    except (ValueError, KeyError, TypeError):
+        return None
+
+
 def quarantine(spark: SparkSession, batches: DataFrame, warehouse: str) -> int:
     """Writes the problem rows of ``batches`` to the quarantine table; returns how many."""
     return replace_table(problem_events(batches), table_dir(warehouse, QUARANTINE))
