@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,12 +62,28 @@ def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.crossJoin(F.broadcast(limit))
 
 
+_saved_models: dict[tuple[str, str], str] = {}
+
+
 def _trained_model_path(spark: SparkSession, data_dir: str) -> str:
-    path = scratch_dir(spark, "token-model")
-    token_model.save_model(token_model.fit_token_model(inputs.live_records(spark, data_dir), "forest"), path)
+    """Path of the forest trained on the folder's live records, trained and saved once per session."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    path = _saved_models.get(key)
+    if path is None or not _readable(path):
+        path = scratch_dir(spark, "token-model")
+        token_model.save_model(token_model.fit_token_model(inputs.live_records(spark, data_dir), "forest"), path)
+        _saved_models[key] = path
     return path
 
 
+def _readable(path: str) -> bool:
+    try:
+        token_model.load_model(path)
+        return True
+    except Exception:
+        return False
+
+
 def train_token_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trains and saves the forest, reloads it, and scores every live record with the reloaded model."""
     model = token_model.load_model(_trained_model_path(spark, data_dir))

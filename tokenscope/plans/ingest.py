@@ -107,6 +107,24 @@ def ingest(
     table is replaced only once the new version is completely written.
     """
     events = normalize_events(read_log_batches(spark, log_path, log_format))
+    written, attribute_keys, resource_keys = store_events(events, warehouse, attribute_keys, resource_keys, key_cap)
+    employees_written = None
+    if employee_path is not None:
+        employees_written = load_employee_directory(spark, employee_path, warehouse, employee_format)
+    return IngestResult(written, employees_written, list(attribute_keys), list(resource_keys))
+
+
+def store_events(
+    events: DataFrame,
+    warehouse: str,
+    attribute_keys: list[str] | None = None,
+    resource_keys: list[str] | None = None,
+    key_cap: int = 10_000,
+) -> tuple[int, list[str], list[str]]:
+    """Writes ``events`` with flattened ``attr_*`` / ``res_*`` columns as the event table.
+
+    Keys not given are discovered from the events first. Returns rows written and the keys.
+    """
     discovering = attribute_keys is None or resource_keys is None
     if discovering:
         # Key discovery and the write both need the decoded events; keep them (spilling to disk
@@ -122,10 +140,7 @@ def ingest(
     finally:
         if discovering:
             events.unpersist()
-    employees_written = None
-    if employee_path is not None:
-        employees_written = load_employee_directory(spark, employee_path, warehouse, employee_format)
-    return IngestResult(written, employees_written, list(attribute_keys), list(resource_keys))
+    return written, list(attribute_keys), list(resource_keys)
 
 
 def flattened_keys(table_columns: list[str]) -> tuple[list[str], list[str]]:
