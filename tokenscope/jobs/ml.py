@@ -15,10 +15,7 @@ from tokenscope.session import scratch_dir
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table projected on the training columns; empty input is an error."""
-    rows = inputs.events(spark, data_dir).select("prompt_length", "model", "total_tokens")
-    if rows.isEmpty():
-        raise ValueError("no events to train on")
-    return rows
+    return features.training_set(inputs.events(spark, data_dir))
 
 
 def featurize_token_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,21 @@ from pyspark.sql import functions as F
 MAX_VOCABULARY = 100_000
 
 
+def training_set(events: DataFrame, limit: int | None = None) -> DataFrame:
+    """The event table projected on ``prompt_length, model, total_tokens``; all rows by default.
+
+    ``limit`` keeps the first rows by ``id`` (a reproducible sample size for quick experiments).
+    Empty input is an error.
+    """
+    rows = events
+    if limit is not None:
+        rows = rows.orderBy("id").limit(limit)
+    rows = rows.select("prompt_length", "model", "total_tokens")
+    if rows.isEmpty():
+        raise ValueError("no events to train on")
+    return rows
+
+
 def fit_model_vocabulary(df: DataFrame, column: str = "model", cap: int = MAX_VOCABULARY) -> list[str]:
     """Distinct non-null values of ``column`` sorted by code point (bounded, then collected)."""
     rows = df.where(F.col(column).isNotNull()).select(column).distinct().limit(cap + 1).collect()

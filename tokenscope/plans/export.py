@@ -11,6 +11,14 @@ from tokenscope.operators.repack import BATCH_SUMMARY_COLUMNS, pack_log_batches
 from tokenscope.sources.log_batches import write_log_batches
 
 
+def sort_by_event_time(events: DataFrame) -> DataFrame:
+    """All events in a total order: ``ts`` ascending with null times last, then ``id``.
+
+    A global sort: rows are range-partitioned on the sort key, so the work spreads over all tasks.
+    """
+    return events.orderBy(F.col("ts").asc_nulls_last(), F.col("id").asc_nulls_last())
+
+
 def events_json_records(events: DataFrame) -> DataFrame:
     """``seq`` (1-based position by ``ts`` ascending, null last, then ``id``) and JSON ``record``.
 
