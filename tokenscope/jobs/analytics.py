@@ -180,3 +180,15 @@ def live_token_rate_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from tokenscope.plans.live import live_token_rate_by_model as rate
 
     return rate(inputs.live_records(spark, data_dir))
+
+
+def error_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.error_rate_by_day(inputs.events(spark, data_dir))
+
+
+def redelivered_events_by_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.redelivered_events_by_stream(inputs.events(spark, data_dir))
+
+
+def session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.session_length_quantiles(inputs.events(spark, data_dir))

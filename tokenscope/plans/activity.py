@@ -187,6 +187,35 @@ def platform_usage(events: DataFrame) -> DataFrame:
     )
 
 
+def error_rate_by_day(events: DataFrame) -> DataFrame:
+    """Per UTC day: model requests, model API errors and the errors' share of both."""
+    calls = events.where(F.col("ts").isNotNull() & F.col("event_name").isin("api_request", "api_error"))
+    counts = calls.groupBy(F.to_date("ts").alias("day")).agg(
+        F.count(F.when(F.col("event_name") == "api_request", 1)).alias("api_requests"),
+        F.count(F.when(F.col("event_name") == "api_error", 1)).alias("api_errors"),
+    )
+    share = F.col("api_errors") / (F.col("api_requests") + F.col("api_errors"))
+    return counts.withColumn("error_share", share).orderBy("day")
+
+
+def redelivered_events_by_stream(events: DataFrame) -> DataFrame:
+    """Per collector stream: events, distinct event ids and the extra copies delivered again.
+
+    Distinct ids are counted per stream by a two-level aggregation (stream and id first), so a
+    busy collector is spread over all tasks.
+    """
+    per_id = events.groupBy("record_logStream", "id").agg(F.count(F.lit(1)).alias("_copies"))
+    return (
+        per_id.groupBy("record_logStream")
+        .agg(
+            F.sum("_copies").cast("bigint").alias("events"),
+            F.count(F.lit(1)).alias("distinct_ids"),
+            F.sum(F.col("_copies") - 1).cast("bigint").alias("extra_copies"),
+        )
+        .orderBy(F.desc("extra_copies"), F.asc_nulls_last("record_logStream"))
+    )
+
+
 # Reference SQL (DuckDB dialect) over a CTE named events; see normalized_events.sql.
 GLOBAL_METRICS_SQL = """
 SELECT count(*) AS events, count(DISTINCT user_email) AS users, CAST(sum(total_tokens) AS BIGINT) AS total_tokens
@@ -267,3 +296,18 @@ PLATFORM_USAGE_SQL = """
 SELECT resource_os_type, terminal_type, count(DISTINCT user_email) AS users, count(*) AS events
 FROM events GROUP BY 1, 2
 """
+
+ERROR_RATE_BY_DAY_SQL = """
+SELECT day, api_requests, api_errors, api_errors / (api_requests + api_errors) AS error_share FROM (
+    SELECT CAST(ts AS DATE) AS day,
+           count(*) FILTER (WHERE event_name = 'api_request') AS api_requests,
+           count(*) FILTER (WHERE event_name = 'api_error') AS api_errors
+    FROM events WHERE ts IS NOT NULL AND event_name IN ('api_request', 'api_error') GROUP BY 1
+) ORDER BY 1
+"""
+
+REDELIVERED_EVENTS_BY_STREAM_SQL = """
+SELECT record_logStream, count(*) AS events, count(DISTINCT id) AS distinct_ids,
+       count(*) - count(DISTINCT id) AS extra_copies
+FROM events GROUP BY 1
+"""
