@@ -1,8 +1,9 @@
 """Session-level helpers: the shared scratch area for written intermediates.
 
 Jobs that must write (sinks, checkpoints, saved models) put their files under the folder the
-cluster names in ``spark.checkpoint.dir``, which every executor can reach. Only when the session
-has none (a local test session) is a private temporary folder set as the checkpoint directory.
+cluster names in ``spark.checkpoint.dir``, which every executor can reach. Only a local session
+(``local[...]`` master) without one gets a private temporary folder; on a cluster a missing
+setting is an error, since a folder on one machine is not visible to the executors.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tokenscope-checkpoint-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     return sc.getCheckpointDir().rstrip("/")
 
 
