@@ -72,6 +72,7 @@ def test_flattened_key_clash_keeps_first_key(spark):
 
 
 def test_quarantine_rows(spark):
+    # Deliberately broken events, made up for the test.
     batches = make_batches(spark, [{"logStream": "s", "logEvents": [
         {"id": "ok", "timestamp": "1", "message": "{}"},
         {"id": "bad-ts", "timestamp": "x", "message": "{}"},
@@ -120,6 +121,7 @@ def test_append_uses_keys_recorded_at_load(spark, scratch):
 
 
 def test_directory_with_other_headers(spark):
+    # Directory rows and events made up for the test.
     from tokenscope.plans.people import output_tokens_by_role
     from tokenscope.sources.employees import as_directory
 
