@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import threading
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenscope.operators.normalize import normalize_events
@@ -39,17 +40,25 @@ def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's event table, loaded into storage once per session and read from there."""
-    from tokenscope.plans.ingest import EVENTS, load_events, write_events
+    """The folder's event table, loaded into storage once per session and read from there.
+
+    The committed version folder is immutable, so later calls read it directly.
+    """
+    from tokenscope.plans.ingest import EVENTS, read_event_version, write_events
 
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
     with _lock:
-        warehouse = _loaded.get(key)
-        if warehouse is None or current_commit(spark, table_dir(warehouse, EVENTS)) is None:
-            warehouse = scratch_dir(spark, "warehouse")
-            write_events(raw_events(spark, data_dir), warehouse)
-            _loaded[key] = warehouse
-    return load_events(spark, warehouse, core_only=True)
+        version_path = _loaded.get(key)
+        if version_path is not None:
+            try:
+                return read_event_version(spark, version_path)
+            except AnalysisException:
+                version_path = None
+        warehouse = scratch_dir(spark, "warehouse")
+        write_events(raw_events(spark, data_dir), warehouse)
+        version_path = current_commit(spark, table_dir(warehouse, EVENTS)).path
+        _loaded[key] = version_path
+    return read_event_version(spark, version_path)
 
 
 def employees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,13 @@ def load_events(spark: SparkSession, warehouse: str, name: str = EVENTS, core_on
     return df.select(*EVENT_COLUMNS, *extra)
 
 
+def read_event_version(spark: SparkSession, version_path: str, core_only: bool = True) -> DataFrame:
+    """One committed version folder of an event table, core columns first."""
+    df = spark.read.parquet(version_path).withColumn("event_date", F.col("event_date").cast("date"))
+    extra = [] if core_only else sorted(c for c in df.columns if c not in EVENT_COLUMNS)
+    return df.select(*EVENT_COLUMNS, *extra)
+
+
 def load_employee_directory(spark: SparkSession, path: str, warehouse: str, fmt: str = "parquet") -> int | None:
     """Replaces the employee table with the directory at ``path``, values unchanged.
 
