@@ -89,3 +89,31 @@ def test_events_json_records_has_seq_and_record(spark):
     ]}])
     rows = events_json_records(normalize_events(batches)).orderBy("seq").collect()
     assert [json.loads(r["record"])["id"] for r in rows] == ["a", "b", "c"]
+
+
+def test_reading_json_lines_deliveries(spark, scratch):
+    import pytest
+
+    # Delivery lines made up for the test: a normal one, a blank line, an inline message object,
+    # and a truncated line.
+    good = '{"owner": "o", "logGroup": "g", "logStream": "s", "logEvents": [{"id": "1", "timestamp": 1600000000000, "message": "{\\"body\\": \\"b\\"}"}]}'
+    inline = '{"logStream": "s", "logEvents": [{"id": "2", "timestamp": "5", "message": {"body": "c", "attributes": {"input_tokens": 3}}}]}'
+    broken = '{"logStream": "s", "logEvents": [{"id": "3"'
+    path = f"{scratch}/raw"
+    import os
+
+    os.makedirs(path)
+    with open(f"{path}/a.jsonl", "w", encoding="utf-8") as f:
+        f.write(good + "\n\n" + inline + "\n")
+    events = normalize_events(read_log_batches(spark, path, fmt="json"))
+    rows = {r["id"]: r for r in events.collect()}
+    assert rows["1"]["body"] == "b" and rows["1"]["ts"] is not None
+    assert rows["2"]["body"] == "c" and rows["2"]["input_tokens"] == 3
+    with open(f"{path}/b.jsonl", "w", encoding="utf-8") as f:
+        f.write(broken + "\n")
+    with pytest.raises(Exception):
+        read_log_batches(spark, path, fmt="json").collect()
+    lenient = read_log_batches(spark, path, fmt="json", strict=False)
+    flagged = [r for r in lenient.select("logStream", "_corrupt_record").collect() if r["_corrupt_record"]]
+    assert len(flagged) == 1
+    assert normalize_events(lenient).count() == 2
