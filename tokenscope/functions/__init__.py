@@ -4,20 +4,24 @@ All of them are built from Spark's own SQL functions, so they stay inside whole-
 generation and never cross into Python.
 """
 
-from tokenscope.functions.coerce import lenient_double, lenient_long, prompt_length_from
-from tokenscope.functions.jsonmaps import dedupe_keys_last_wins, variant_map_to_text
+from tokenscope.functions.coerce import double_from_text, lenient_long, long_from_text, prompt_length_from
+from tokenscope.functions.jsonmaps import dedupe_keys_last_wins
+from tokenscope.functions.jsonsafe import json_safe, to_json_records
 from tokenscope.functions.text import normalize_key, normalized_model
-from tokenscope.functions.timefmt import duration_label, epoch_ms_text_to_ts, iso_timestamp_text
+from tokenscope.functions.timefmt import duration_label, epoch_ms_text_to_ts, hour_start, iso_timestamp_text
 
 __all__ = [
     "dedupe_keys_last_wins",
+    "double_from_text",
     "duration_label",
     "epoch_ms_text_to_ts",
+    "hour_start",
     "iso_timestamp_text",
-    "lenient_double",
+    "json_safe",
     "lenient_long",
+    "long_from_text",
     "normalize_key",
     "normalized_model",
     "prompt_length_from",
-    "variant_map_to_text",
+    "to_json_records",
 ]

@@ -38,21 +38,6 @@ def lenient_long(v: Column) -> Column:
     )
 
 
-def lenient_double(v: Column) -> Column:
-    """Finite double value of a VARIANT attribute, or null."""
-    vtype = F.schema_of_variant(v)
-    text = _text(v)
-    from_string = F.when(
-        text.rlike(_DECIMAL_TEXT), F.regexp_extract(text, _DECIMAL_TEXT, 1).try_cast("double")
-    )
-    value = (
-        F.when(vtype == "STRING", from_string)
-        .when(vtype == "BOOLEAN", F.lit(None).cast("double"))
-        .otherwise(F.try_variant_get(v, "$", "double"))
-    )
-    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(finite, value)
-
 
 def _is_unset(v: Column) -> Column:
     """True for an absent or null value, '', a numeric zero or false (the producer's 'unset')."""

@@ -27,12 +27,3 @@ def dedupe_keys_last_wins(m: Column) -> Column:
     )
     has_repeats = F.size(F.array_distinct(F.map_keys(m))) < F.size(m)
     return F.when(has_repeats, F.map_from_entries(collapsed)).otherwise(m)
-
-
-def variant_map_to_text(m: Column) -> Column:
-    """``map<string, variant>`` to ``map<string, string>``.
-
-    Strings lose their quotes, numbers and booleans become their JSON text, nested objects and
-    arrays become JSON text, and JSON null becomes SQL NULL.
-    """
-    return F.transform_values(m, lambda _k, v: F.try_variant_get(v, "$", "string"))

@@ -1,9 +1,10 @@
 """Log batches -> the typed event table.
 
 The whole normalisation is one narrow stage: ``inline`` the events, decode each message once with
-``from_json`` into a body and two ``map<string, variant>`` members, then derive every column by map
-lookups and lenient casts. No shuffle, no Python, and Catalyst prunes whatever a query does not
-read (a query on ``ts`` alone never decodes a message).
+``from_json`` into a body and two ``map<string, string>`` members, then derive every column by map
+lookups and pattern-guarded casts. No Python, and Catalyst prunes whatever a query does not read
+(a query on ``ts`` alone never decodes a message). Only a scan with fewer splits than cores is
+spread over all cores first (one shuffle by ``id``).
 
 Message rules. A message that is JSON text of an object (only white space after it) gives its
 ``body`` member (a string as is, any other JSON value as JSON text, ``'{}'`` when absent or null)
@@ -27,7 +28,6 @@ from tokenscope.functions.text import normalize_key
 from tokenscope.functions.timefmt import epoch_ms_text_to_ts
 from tokenscope.schemas import (
     ATTRIBUTE_COLUMNS,
-    EVENT,
     EVENT_COLUMNS,
     INTEGER_MEASURES,
     RESOURCE_COLUMNS,
@@ -252,13 +252,3 @@ def discover_keys(events: DataFrame, map_col: str, cap: int = 10_000) -> list[st
     if len(keys) > cap:
         raise ValueError(f"more than {cap} distinct keys in {map_col}; raise the cap or skip flattening")
     return sorted(r["key"] for r in keys)
-
-
-def event_schema_check(events: DataFrame) -> None:
-    """Raises if ``events`` lacks a column of the event table or types it differently."""
-    have = {f.name: f.dataType for f in events.schema.fields}
-    for f in EVENT.fields:
-        if f.name not in have:
-            raise ValueError(f"event table lacks column {f.name}")
-        if have[f.name] != f.dataType:
-            raise ValueError(f"event column {f.name} is {have[f.name]}, expected {f.dataType}")

@@ -7,7 +7,6 @@ arrive as JSON lines or, once landed, as Parquet; both are read with the declare
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tokenscope.schemas import LOG_BATCH
@@ -51,12 +50,3 @@ def write_log_batches(batches: DataFrame, path: str) -> None:
         .option("encoding", "UTF-8")
         .json(path)
     )
-
-
-def log_batches_path(data_dir: str) -> str:
-    return f"{data_dir.rstrip('/')}/log_batches.parquet"
-
-
-def count_events(batches: DataFrame) -> DataFrame:
-    """Number of events carried by the batches (null arrays count 0)."""
-    return batches.agg(F.coalesce(F.sum(F.size("logEvents").cast("bigint")), F.lit(0)).alias("events"))
