@@ -50,10 +50,11 @@ def explode_log_events(batches: DataFrame, spread: bool = True, stream_partition
     Carries the batch's ``logStream``, ``year``, ``month`` and ``day`` as ``record_*``.
 
     With ``spread``, when the scan yields fewer partitions than the cluster has cores (a few
-    large row groups), the events are hash-partitioned by ``id`` so message decoding uses every
-    core. A large input already has one task per file split and is left alone: no shuffle. A
-    stream's micro-batches cannot be inspected ahead of time; with ``stream_partitions`` its
-    events are spread over that many tasks in every micro-batch.
+    large row groups), the events are hash-partitioned by their position so message decoding
+    uses every core. A large input already has one task per file split and is left alone: no
+    shuffle. A stream's micro-batches cannot be inspected ahead of time; with
+    ``stream_partitions`` each micro-batch's events are hash-partitioned by ``id`` over that many
+    tasks (a micro-batch is bounded by the trigger's file limit).
     """
     events = batches.select(
         F.col("logStream").alias("record_logStream"),
@@ -68,7 +69,10 @@ def explode_log_events(batches: DataFrame, spread: bool = True, stream_partition
     elif spread:
         cores = batches.sparkSession.sparkContext.defaultParallelism
         if batches.rdd.getNumPartitions() < cores:
-            events = events.repartition(cores, "id")
+            # Spread by row position, not by id: the copies of one event redelivered many times
+            # share an id and would otherwise all land in one task.
+            positioned = events.withColumn("_position", F.monotonically_increasing_id())
+            events = positioned.repartition(cores, "_position").drop("_position")
     return events
 
 
