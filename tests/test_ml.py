@@ -103,3 +103,12 @@ def test_serving_code_mismatch(spark):
     assert got == {"a": (1, 0, False), "b": (0, 1, False), "c": (None, 2, False), "z": (2, None, False)}
     same = {r["model"]: r["agrees"] for r in serving_code_mismatch(codes, ["b", "a"]).collect()}
     assert same["a"] and same["b"]
+
+
+def test_prompt_length_feature(spark):
+    df = spark.createDataFrame([("1.5",), ("-2.7",), (None,), ("abc",), ("7",)], "prompt_length string")
+    got = [r[0] for r in df.select(features.prompt_length_feature(df)).collect()]
+    assert got == [1, -2, 0, 0, 7]
+    # Prompts made up for the test; without a length column the prompt's characters are counted.
+    prompts = spark.createDataFrame([("héllo",), (None,)], "prompt string")
+    assert [r[0] for r in prompts.select(features.prompt_length_feature(prompts)).collect()] == [5, 0]

@@ -58,13 +58,23 @@ def encode_model(df: DataFrame, labels: list[str], column: str = "model") -> Col
     return indexed.otherwise(F.try_element_at(lookup, F.col(column))).cast("int")
 
 
+def prompt_length_feature(df: DataFrame) -> Column:
+    """The prompt-length feature: the ``prompt_length`` column (or, when the table has none, the
+    character count of ``prompt``), read as a number, truncated to an integer, null as 0."""
+    source = F.col("prompt_length") if "prompt_length" in df.columns else F.length("prompt")
+    number = source.cast("string").try_cast("double")
+    # Casting a double to bigint truncates toward zero; the guard keeps ANSI casts from failing.
+    in_range = F.when(~F.isnan(number) & (F.abs(number) < 9.2e18), number)
+    return F.coalesce(in_range.cast("bigint"), F.lit(0))
+
+
 def featurize(live: DataFrame, labels: list[str] | None = None) -> DataFrame:
     """Live records -> ``user_id, ts, prompt_length`` (null as 0), ``model_code``, ``total_tokens``."""
     labels = fit_model_vocabulary(live) if labels is None else labels
     return live.select(
         "user_id",
         "ts",
-        F.coalesce(F.col("prompt_length"), F.lit(0)).cast("bigint").alias("prompt_length"),
+        prompt_length_feature(live).alias("prompt_length"),
         encode_model(live, labels).alias("model_code"),
         "total_tokens",
     )

@@ -22,7 +22,14 @@ from tokenscope.operators.quality import dedupe_events, problem_events
 from tokenscope.schemas import EVENT, EVENT_COLUMNS
 from tokenscope.sources.employees import read_employees
 from tokenscope.sources.log_batches import read_log_batches
-from tokenscope.sources.warehouse import append_aligned, current_commit, load_table, replace_table, table_dir
+from tokenscope.sources.warehouse import (
+    append_aligned,
+    cluster_rows,
+    current_commit,
+    load_table,
+    replace_table,
+    table_dir,
+)
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +73,11 @@ def load_events(spark: SparkSession, warehouse: str, name: str = EVENTS, core_on
     return df.select(*EVENT_COLUMNS, *extra)
 
 
+def cluster_events(events: DataFrame) -> DataFrame:
+    """The event-table layout: grouped by ``event_date``, sorted by user and time in each file."""
+    return cluster_rows(events, EVENT_PARTITION, EVENT_SORT)
+
+
 def read_event_version(spark: SparkSession, version_path: str, core_only: bool = True) -> DataFrame:
     """One committed version folder of an event table, core columns first."""
     df = spark.read.parquet(version_path).withColumn("event_date", F.col("event_date").cast("date"))
@@ -84,12 +96,17 @@ def load_employee_directory(spark: SparkSession, path: str, warehouse: str, fmt:
         log.warning("employee directory %s is missing or unreadable; keeping the previous table", path)
         return None
     try:
-        return replace_table(directory, table_dir(warehouse, EMPLOYEES))
+        return write_employees(directory, warehouse)
     except Exception:
         log.exception("employee directory %s could not be read; keeping the previous table", path)
         return None
 
 
+def write_employees(employees: DataFrame, warehouse: str) -> int:
+    """Replaces the employee table with ``employees`` (committed only once fully written)."""
+    return replace_table(employees, table_dir(warehouse, EMPLOYEES))
+
+
 def load_employees(spark: SparkSession, warehouse: str) -> DataFrame:
     from tokenscope.schemas import EMPLOYEE
 

@@ -94,18 +94,21 @@ def write_version(df: DataFrame, table: str, partition_by: list[str] | None = No
     return version, int(observation.get["rows"])
 
 
-def _laid_out(df: DataFrame, partition_by: list[str] | None, sort_within: list[str] | None) -> DataFrame:
-    """Groups rows by the partition columns and sorts them inside each task before a write.
+def cluster_rows(df: DataFrame, partition_by: list[str], sort_within: list[str] | None = None) -> DataFrame:
+    """Groups rows by the partition columns and sorts them inside each task, ready for a write.
 
     ``rebalance`` hash-partitions by the partition columns and lets adaptive execution split an
     oversized partition (a very busy day) across tasks and merge small ones, without the extra
-    sampling pass a range partitioning would cost.
+    sampling pass a range partitioning would cost. Sorting inside each file makes the Parquet
+    min/max statistics of the sort columns selective.
     """
-    if not partition_by:
-        return df
     return df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *(sort_within or []))
 
 
+def _laid_out(df: DataFrame, partition_by: list[str] | None, sort_within: list[str] | None) -> DataFrame:
+    return cluster_rows(df, partition_by, sort_within) if partition_by else df
+
+
 def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = None,
                   sort_within: list[str] | None = None, note: str | None = None) -> int:
     """Writes ``df`` as the new current version of ``table`` and returns the rows written."""
