@@ -137,3 +137,11 @@ def test_directory_with_other_headers(spark):
     by_role = output_tokens_by_role(ev, raw.withColumnRenamed("User_Email_Address", "email"))
     assert [tuple(r) for r in by_role.collect()] == [("dev", 2)]
     assert as_directory(spark.createDataFrame([("a",)], "name string")) is None
+
+
+def test_loading_no_events_gives_an_empty_table(spark, scratch):
+    batches = make_batches(spark, [{"logEvents": []}, {"logEvents": None, "messageType": "CONTROL_MESSAGE"}])
+    written, attrs, res = ingest.store_events(normalize_events(batches), scratch)
+    assert written == 0 and attrs == [] and res == []
+    table = ingest.load_events(spark, scratch)
+    assert table.count() == 0 and table.columns == EVENT_COLUMNS

@@ -27,6 +27,7 @@ from tokenscope.sources.warehouse import (
     cluster_rows,
     current_commit,
     load_table,
+    read_version,
     replace_table,
     table_dir,
 )
@@ -80,7 +81,7 @@ def cluster_events(events: DataFrame) -> DataFrame:
 
 def read_event_version(spark: SparkSession, version_path: str, core_only: bool = True) -> DataFrame:
     """One committed version folder of an event table, core columns first."""
-    df = spark.read.parquet(version_path).withColumn("event_date", F.col("event_date").cast("date"))
+    df = read_version(spark, version_path, EVENT).withColumn("event_date", F.col("event_date").cast("date"))
     extra = [] if core_only else sorted(c for c in df.columns if c not in EVENT_COLUMNS)
     return df.select(*EVENT_COLUMNS, *extra)
 

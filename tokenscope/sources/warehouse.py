@@ -124,7 +124,27 @@ def load_table(spark: SparkSession, table: str, schema: T.StructType | None = No
         if schema is None:
             raise FileNotFoundError(f"no committed version of {table}")
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(current.path)
+    return read_version(spark, current.path, schema)
+
+
+def read_version(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Scans one committed version folder; a version with no rows reads as empty (typed by ``schema``)."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        if schema is None or current_rows(spark, path) != 0:
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def current_rows(spark: SparkSession, version_path: str) -> int | None:
+    """Rows recorded for the version at ``version_path`` in its table's commit log."""
+    table, _, name = version_path.rstrip("/").rpartition("/version=")
+    commits = read_commits(spark, table)
+    if commits is None:
+        return None
+    row = commits.where(F.col("version") == name).select("rows").first()
+    return None if row is None else row["rows"]
 
 
 def append_aligned(df: DataFrame, spark_table: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
