@@ -145,3 +145,15 @@ def test_loading_no_events_gives_an_empty_table(spark, scratch):
     assert written == 0 and attrs == [] and res == []
     table = ingest.load_events(spark, scratch)
     assert table.count() == 0 and table.columns == EVENT_COLUMNS
+
+
+def test_compaction_keeps_rows_and_keys(spark, sf0001, scratch):
+    ingest.ingest(spark, inputs.table_path(sf0001, "log_batches"), None, scratch)
+    before = ingest.load_events(spark, scratch)
+    ingest.append_batches(spark, inputs.log_batches(spark, sf0001), scratch)
+    appended = ingest.load_events(spark, scratch)
+    assert appended.count() == 2 * before.count()
+    assert ingest.compact_events(spark, scratch) == appended.count()
+    after = ingest.load_events(spark, scratch)
+    assert after.columns == appended.columns
+    assert _bag(after, ["id", "ts", "attr_event_name"]) == _bag(appended, ["id", "ts", "attr_event_name"])

@@ -205,6 +205,22 @@ def _recorded_keys(note: str | None) -> tuple[list[str], list[str]] | None:
         return None
 
 
+def compact_events(spark: SparkSession, warehouse: str, name: str = EVENTS) -> int:
+    """Rewrites the current event table with the standard layout as a new committed version.
+
+    Appends and streams leave many small files; compaction groups each day's rows into few,
+    sorted files again. The recorded flattening keys carry over. Returns the rows written.
+    """
+    table = table_dir(warehouse, name)
+    current = current_commit(spark, table)
+    if current is None:
+        raise FileNotFoundError(f"no event table to compact under {warehouse}")
+    stored = read_event_version(spark, current.path, core_only=False)
+    keys = _recorded_keys(current.note)
+    attrs, res = keys if keys is not None else (None, None)
+    return write_events(stored, warehouse, name, attribute_keys=attrs, resource_keys=res)
+
+
 def quarantine(spark: SparkSession, batches: DataFrame, warehouse: str) -> int:
     """Writes the problem rows of ``batches`` to the quarantine table; returns how many."""
     return replace_table(problem_events(batches), table_dir(warehouse, QUARANTINE))
