@@ -157,3 +157,11 @@ def test_compaction_keeps_rows_and_keys(spark, sf0001, scratch):
     after = ingest.load_events(spark, scratch)
     assert after.columns == appended.columns
     assert _bag(after, ["id", "ts", "attr_event_name"]) == _bag(appended, ["id", "ts", "attr_event_name"])
+
+
+def test_store_events_without_keeping_decoded_rows(spark, sf0001, scratch):
+    events = inputs.raw_events(spark, sf0001)
+    kept = ingest.store_events(events, f"{scratch}/a")
+    twice = ingest.store_events(events, f"{scratch}/b", decode_once=False)
+    assert kept == twice
+    assert ingest.load_events(spark, f"{scratch}/a").columns == ingest.load_events(spark, f"{scratch}/b").columns

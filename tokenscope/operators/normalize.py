@@ -242,17 +242,39 @@ def with_flattened_maps(
 
 
 def discover_keys(events: DataFrame, map_col: str, cap: int = 10_000) -> list[str]:
-    """Distinct keys of a text-map column, sorted; fails above ``cap`` to keep the schema bounded.
+    """Distinct keys of one text-map column, sorted; see ``discover_map_keys``."""
+    return discover_map_keys(events, [map_col], cap)[map_col]
 
-    This is an aggregation over the whole table (partial per task, then a shuffle of distinct
-    keys), and only the bounded key list reaches the driver.
+
+def discover_map_keys(events: DataFrame, map_cols: list[str], cap: int = 10_000) -> dict[str, list[str]]:
+    """Distinct keys of several text-map columns in one pass, sorted per column.
+
+    An aggregation over the whole table (partial per task, then a shuffle of distinct keys); only
+    the bounded key lists reach the driver. Fails above ``cap`` keys per column, which keeps the
+    flattened schema bounded.
     """
-    keys = (
-        events.select(F.explode(F.map_keys(F.col(map_col))).alias("key"))
+    tagged = F.flatten(
+        F.array(*[F.transform(F.map_keys(F.col(c)), _tag_key(c)) for c in map_cols])
+    )
+    rows = (
+        events.select(F.explode(tagged).alias("k"))
+        .select("k.col", "k.key")
         .distinct()
-        .limit(cap + 1)
+        .limit(cap * len(map_cols) + 1)
         .collect()
     )
-    if len(keys) > cap:
-        raise ValueError(f"more than {cap} distinct keys in {map_col}; raise the cap or skip flattening")
-    return sorted(r["key"] for r in keys)
+    found: dict[str, list[str]] = {c: [] for c in map_cols}
+    for r in rows:
+        found[r["col"]].append(r["key"])
+    for c, keys in found.items():
+        if len(keys) > cap:
+            raise ValueError(f"more than {cap} distinct keys in {c}; raise the cap or skip flattening")
+        keys.sort()
+    return found
+
+
+def _tag_key(column: str):
+    def tag(key: Column) -> Column:
+        return F.struct(F.lit(column).alias("col"), key.alias("key"))
+
+    return tag
\ No newline at end of file

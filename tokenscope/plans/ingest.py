@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenscope.operators.normalize import discover_keys, normalize_events, with_flattened_maps
+from tokenscope.operators.normalize import discover_map_keys, normalize_events, with_flattened_maps
 from tokenscope.operators.quality import dedupe_events, problem_events
 from tokenscope.schemas import EVENT, EVENT_COLUMNS
 from tokenscope.sources.employees import read_employees
@@ -145,25 +145,30 @@ def store_events(
     attribute_keys: list[str] | None = None,
     resource_keys: list[str] | None = None,
     key_cap: int = 10_000,
+    decode_once: bool = True,
 ) -> tuple[int, list[str], list[str]]:
     """Writes ``events`` with flattened ``attr_*`` / ``res_*`` columns as the event table.
 
-    Keys not given are discovered from the events first. Returns rows written and the keys.
+    Keys not given are discovered from the events first. With ``decode_once`` the decoded events
+    are kept (memory, spilling to executor disks) between discovery and the write; without it
+    they are decoded twice, trading CPU for local disk. Passing known keys avoids both.
+    Returns rows written and the keys.
     """
     discovering = attribute_keys is None or resource_keys is None
-    if discovering:
+    keep = decode_once and discovering
+    if keep:
         # Key discovery and the write both need the decoded events; keep them (spilling to disk
         # when large) so each message is decoded once. Lost blocks are recomputed from lineage.
         events = events.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if attribute_keys is None:
-            attribute_keys = discover_keys(events, "raw_attributes", key_cap)
-        if resource_keys is None:
-            resource_keys = discover_keys(events, "raw_resource", key_cap)
+        if discovering:
+            found = discover_map_keys(events, ["raw_attributes", "raw_resource"], key_cap)
+            attribute_keys = found["raw_attributes"] if attribute_keys is None else attribute_keys
+            resource_keys = found["raw_resource"] if resource_keys is None else resource_keys
         wide = with_flattened_maps(events, attribute_keys, resource_keys)
         written = write_events(wide, warehouse, attribute_keys=attribute_keys, resource_keys=resource_keys)
     finally:
-        if discovering:
+        if keep:
             events.unpersist()
     return written, list(attribute_keys), list(resource_keys)
 
