@@ -255,9 +255,41 @@ FROM events WHERE body = 'devassist.api_request'
 """
 
 TIME_SPAN_SQL = """
-SELECT min(ts) AS start_ts, max(ts) AS end_ts,
-       CAST((epoch_us(max(ts)) - epoch_us(min(ts))) // 1000000 AS BIGINT) AS elapsed_seconds
-FROM events
+WITH bounds AS (
+    SELECT min(ts) AS start_ts, max(ts) AS end_ts FROM events
+), parts AS (
+    SELECT start_ts, end_ts,
+           CAST((epoch_us(end_ts) - epoch_us(start_ts)) // 1000000 AS BIGINT) AS elapsed_seconds,
+           year(end_ts) - year(start_ts) AS y0,
+           month(end_ts) - month(start_ts) AS m0,
+           day(end_ts) - day(start_ts) AS d0,
+           day(CAST(date_trunc('month', end_ts) AS DATE) - 1) AS prev_month_days
+    FROM bounds
+), borrowed AS (
+    SELECT *,
+           CASE WHEN d0 < 0 THEN m0 - 1 ELSE m0 END AS m1,
+           CASE WHEN d0 < 0 THEN d0 + prev_month_days ELSE d0 END AS d1
+    FROM parts
+), calendar AS (
+    SELECT *,
+           CASE WHEN m1 < 0 THEN y0 - 1 ELSE y0 END AS y,
+           CASE WHEN m1 < 0 THEN m1 + 12 ELSE m1 END AS m,
+           d1 AS d,
+           elapsed_seconds % 86400 AS s_day
+    FROM borrowed
+), labelled AS (
+    SELECT *, concat_ws(' ',
+        CASE WHEN y > 0 THEN y || 'y' END,
+        CASE WHEN m > 0 THEN m || 'mo' END,
+        CASE WHEN d > 0 THEN d || 'd' END,
+        CASE WHEN s_day // 3600 > 0 THEN (s_day // 3600) || 'h' END,
+        CASE WHEN s_day % 3600 // 60 > 0 THEN (s_day % 3600 // 60) || 'm' END,
+        CASE WHEN s_day % 60 > 0 THEN (s_day % 60) || 's' END) AS parts_text
+    FROM calendar
+)
+SELECT start_ts, end_ts, elapsed_seconds,
+       CASE WHEN start_ts IS NULL THEN 'N/A' WHEN parts_text = '' THEN '0s' ELSE parts_text END AS duration
+FROM labelled
 """
 
 DAILY_ACTIVE_USERS_SQL = """
