@@ -91,3 +91,19 @@ def split_train_test(df: DataFrame, test_fraction: float = 0.2, seed: int = 42,
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
     unit = h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
     return df.withColumn(column, unit < F.lit(test_fraction))
+
+
+# Reference SQL (DuckDB dialect) over the live_records and events tables.
+MODEL_VOCABULARY_SQL = """
+SELECT model, CAST(row_number() OVER (ORDER BY model) - 1 AS INTEGER) AS code
+FROM (SELECT DISTINCT model FROM live_records WHERE model IS NOT NULL)
+"""
+
+FEATURE_ROWS_SQL = f"""
+WITH vocabulary AS ({MODEL_VOCABULARY_SQL})
+SELECT l.user_id, l.ts, coalesce(l.prompt_length, 0) AS prompt_length,
+       CASE WHEN l.model IS NULL THEN -1 ELSE v.code END AS model_code, l.total_tokens
+FROM live_records l LEFT JOIN vocabulary v ON l.model = v.model
+"""
+
+TRAINING_SET_SQL = "SELECT prompt_length, model, total_tokens FROM events"

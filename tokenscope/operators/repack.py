@@ -77,3 +77,20 @@ def pack_log_batches(
 
 
 BATCH_SUMMARY_COLUMNS = ["batch_hour", "batch_index", "event_count", "first_event_id", "year", "month", "day"]
+
+# Reference SQL (DuckDB dialect; ``events`` is the CTE of normalized_events.sql).
+BATCH_SUMMARY_SQL = """
+WITH ranked AS (
+    SELECT date_trunc('hour', ts) AS batch_hour, ts, id,
+           row_number() OVER (PARTITION BY date_trunc('hour', ts) ORDER BY ts, id) - 1 AS position
+    FROM events WHERE ts IS NOT NULL
+), batches AS (
+    SELECT batch_hour, CAST(position // 10 AS BIGINT) AS batch_index, count(*) AS event_count,
+           (list(id ORDER BY ts, id))[1] AS first_event_id, min(ts) AS first_ts
+    FROM ranked GROUP BY 1, 2
+)
+SELECT batch_hour, batch_index, event_count, first_event_id,
+       CAST(year(first_ts) AS BIGINT) AS year, CAST(month(first_ts) AS BIGINT) AS month,
+       CAST(day(first_ts) AS BIGINT) AS day
+FROM batches
+"""
