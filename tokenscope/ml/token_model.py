@@ -161,3 +161,53 @@ def forest_on_split(live: DataFrame, test_fraction: float = 0.2, seed: int = 42,
     test = split.where(F.col("is_test")).drop("is_test")
     model = fit_token_model(train, "forest", labels=labels, **params)
     return predict(model, test)
+
+
+# Reference SQL (DuckDB dialect) for the least-squares fit: the closed form over population
+# variances and covariances of the two features (prompt length with null as 0, model code).
+_LINEAR_FIT_CTES = """
+vocabulary AS (
+    SELECT model, row_number() OVER (ORDER BY model) - 1 AS code
+    FROM (SELECT DISTINCT model FROM live_records WHERE model IS NOT NULL)
+), rows AS (
+    SELECT CAST(coalesce(l.prompt_length, 0) AS DOUBLE) AS x1,
+           CAST(CASE WHEN l.model IS NULL THEN -1 ELSE v.code END AS DOUBLE) AS x2,
+           CAST(l.total_tokens AS DOUBLE) AS y, l.total_tokens
+    FROM live_records l LEFT JOIN vocabulary v ON l.model = v.model
+), moments AS (
+    SELECT count(*) AS n, avg(x1) AS m1, avg(x2) AS m2, avg(y) AS my,
+           var_pop(x1) AS v11, var_pop(x2) AS v22, covar_pop(x1, x2) AS c12,
+           covar_pop(x1, y) AS c1y, covar_pop(x2, y) AS c2y, var_pop(y) AS vy
+    FROM rows
+), coefficients AS (
+    SELECT *,
+           CASE WHEN v11 = 0 THEN 0 WHEN v22 = 0 THEN c1y / v11
+                ELSE (c1y * v22 - c2y * c12) / (v11 * v22 - c12 * c12) END AS b1,
+           CASE WHEN v22 = 0 THEN 0 WHEN v11 = 0 THEN c2y / v22
+                ELSE (c2y * v11 - c1y * c12) / (v11 * v22 - c12 * c12) END AS b2
+    FROM moments
+), fitted AS (
+    SELECT *, my - b1 * m1 - b2 * m2 AS b0 FROM coefficients
+), predictions AS (
+    SELECT r.total_tokens, r.y, f.b0 + f.b1 * r.x1 + f.b2 * r.x2 AS prediction FROM rows r, fitted f
+)
+"""
+
+LINEAR_FIT_SQL = f"""
+WITH {_LINEAR_FIT_CTES}
+SELECT b0 AS intercept, b1 AS coef_prompt_length, b2 AS coef_model_code, CAST(n AS BIGINT) AS rows FROM fitted
+"""
+
+LINEAR_R2_SQL = f"""
+WITH {_LINEAR_FIT_CTES}
+SELECT CASE WHEN vy * n > 0 THEN 1 - (SELECT sum((y - prediction) ^ 2) FROM predictions) / (vy * n) END AS r2,
+       CAST(n AS BIGINT) AS rows
+FROM fitted
+"""
+
+PREDICTED_VS_ACTUAL_SQL = f"""
+WITH {_LINEAR_FIT_CTES}
+SELECT total_tokens AS actual, prediction AS predicted,
+       (SELECT max(greatest(y, prediction)) FROM predictions) AS axis_max
+FROM predictions
+"""
