@@ -80,7 +80,12 @@ def cluster_events(events: DataFrame) -> DataFrame:
 
 
 def read_event_version(spark: SparkSession, version_path: str, core_only: bool = True) -> DataFrame:
-    """One committed version folder of an event table, core columns first."""
+    """One committed version folder of an event table, core columns first.
+
+    Reading only the core columns passes their schema, so no Parquet footer is read to plan.
+    """
+    if core_only:
+        return spark.read.schema(EVENT).parquet(version_path).select(*EVENT_COLUMNS)
     df = read_version(spark, version_path, EVENT).withColumn("event_date", F.col("event_date").cast("date"))
     extra = [] if core_only else sorted(c for c in df.columns if c not in EVENT_COLUMNS)
     return df.select(*EVENT_COLUMNS, *extra)
