@@ -106,7 +106,9 @@ def cluster_rows(df: DataFrame, partition_by: list[str], sort_within: list[str]
 
 
 def _laid_out(df: DataFrame, partition_by: list[str] | None, sort_within: list[str] | None) -> DataFrame:
-    return cluster_rows(df, partition_by, sort_within) if partition_by else df
+    """Partitioned tables get ``cluster_rows``; others a plain ``rebalance`` so that adaptive
+    execution sizes the output files instead of writing one small file per shuffle partition."""
+    return cluster_rows(df, partition_by, sort_within) if partition_by else df.hint("rebalance")
 
 
 def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = None,
