@@ -35,3 +35,19 @@ def test_limits_are_checked(spark, sf0001):
             topk.recent_events(events, bad)
     with pytest.raises(ValueError):
         topk.top_users_by_tokens(events, 1001)
+
+
+def test_no_python_evaluation_in_any_analytical_plan(spark, sf0001):
+    from tokenscope.jobs import analytics
+
+    names = [n for n in dir(analytics) if not n.startswith("_") and callable(getattr(analytics, n))]
+    checked = 0
+    for name in names:
+        job = getattr(analytics, name)
+        if getattr(job, "__module__", "") != analytics.__name__:
+            continue
+        plan = _plan(job(spark, sf0001))
+        for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
+            assert node not in plan, (name, node)
+        checked += 1
+    assert checked >= 40
