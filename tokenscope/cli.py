@@ -37,6 +37,7 @@ WAREHOUSE_QUERIES: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
     "platform_usage": lambda e, _: activity.platform_usage(e),
     "error_rate_by_day": lambda e, _: activity.error_rate_by_day(e),
     "redelivered_events_by_stream": lambda e, _: activity.redelivered_events_by_stream(e),
+    "batch_date_mismatch_by_stream": lambda e, _: activity.batch_date_mismatch_by_stream(e),
     "model_usage": lambda e, _: models.model_usage(e),
     "daily_cost_by_model": lambda e, _: models.daily_cost_by_model(e),
     "cache_efficiency_by_model": lambda e, _: models.cache_efficiency_by_model(e),

@@ -192,3 +192,7 @@ def redelivered_events_by_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 def session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_length_quantiles(inputs.events(spark, data_dir))
+
+
+def batch_date_mismatch_by_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.batch_date_mismatch_by_stream(inputs.events(spark, data_dir))

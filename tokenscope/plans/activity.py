@@ -216,6 +216,30 @@ def redelivered_events_by_stream(events: DataFrame) -> DataFrame:
     )
 
 
+def batch_date_mismatch_by_stream(events: DataFrame) -> DataFrame:
+    """Per collector stream: events whose UTC date differs from their batch's stamped date.
+
+    Only events with both a time and a batch date count. ``max_gap_days`` is the largest distance
+    in days between an event's date and its batch date (0 when all agree).
+    """
+    batch_date = F.make_date(
+        F.col("record_year").cast("int"), F.col("record_month").cast("int"), F.col("record_day").cast("int")
+    )
+    dated = events.where(
+        F.col("ts").isNotNull() & F.col("record_year").isNotNull() & F.col("record_month").isNotNull()
+        & F.col("record_day").isNotNull()
+    ).select("record_logStream", F.abs(F.datediff(F.col("event_date"), batch_date)).alias("_gap"))
+    return (
+        dated.groupBy("record_logStream")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count(F.when(F.col("_gap") > 0, 1)).alias("mismatched"),
+            F.max("_gap").cast("bigint").alias("max_gap_days"),
+        )
+        .orderBy(F.desc("mismatched"), F.asc_nulls_last("record_logStream"))
+    )
+
+
 # Reference SQL (DuckDB dialect) over a CTE named events; see normalized_events.sql.
 GLOBAL_METRICS_SQL = """
 SELECT count(*) AS events, count(DISTINCT user_email) AS users, CAST(sum(total_tokens) AS BIGINT) AS total_tokens
@@ -343,3 +367,14 @@ SELECT record_logStream, count(*) AS events, count(DISTINCT id) AS distinct_ids,
        count(*) - count(DISTINCT id) AS extra_copies
 FROM events GROUP BY 1
 """
+
+BATCH_DATE_MISMATCH_BY_STREAM_SQL = """
+SELECT record_logStream, count(*) AS events, count(*) FILTER (WHERE gap > 0) AS mismatched,
+       CAST(max(gap) AS BIGINT) AS max_gap_days
+FROM (
+    SELECT record_logStream,
+           abs(datediff('day', make_date(record_year, record_month, record_day), event_date)) AS gap
+    FROM events
+    WHERE ts IS NOT NULL AND record_year IS NOT NULL AND record_month IS NOT NULL AND record_day IS NOT NULL
+) GROUP BY 1
+"""
