@@ -23,3 +23,16 @@ def test_ingest_query_sql_train_and_score(spark, sf0001, scratch, capsys):
                  "--out", f"{scratch}/p"]) == 0
     assert spark.read.parquet(f"{scratch}/p").count() == spark.read.parquet(f"{sf0001}/predict_requests.parquet").count()
     assert "tokens_by_level" in WAREHOUSE_QUERIES
+
+
+def test_stream_ingest_from_a_landing_folder(spark, sf0001, scratch):
+    from tokenscope.jobs import inputs
+    from tokenscope.sources.log_batches import write_log_batches
+
+    landing = f"{scratch}/landing"
+    write_log_batches(inputs.log_batches(spark, sf0001), landing)
+    table, ckpt = f"{scratch}/table", f"{scratch}/ckpt"
+    args = ["stream-ingest", "--logs", landing, "--table", table, "--checkpoint", ckpt, "--max-files-per-trigger", "1"]
+    assert main(args) == 0
+    assert main(args) == 0  # a rerun from the checkpoint adds nothing
+    assert spark.read.parquet(table).count() == inputs.raw_events(spark, sf0001).count()
