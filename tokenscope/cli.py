@@ -35,6 +35,7 @@ WAREHOUSE_QUERIES: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
     "token_spike_hours": lambda e, _: activity.token_spike_hours(e),
     "version_adoption_by_day": lambda e, _: activity.version_adoption_by_day(e),
     "platform_usage": lambda e, _: activity.platform_usage(e),
+    "tokens_by_platform": lambda e, _: activity.tokens_by_platform(e),
     "error_rate_by_day": lambda e, _: activity.error_rate_by_day(e),
     "redelivered_events_by_stream": lambda e, _: activity.redelivered_events_by_stream(e),
     "batch_date_mismatch_by_stream": lambda e, _: activity.batch_date_mismatch_by_stream(e),

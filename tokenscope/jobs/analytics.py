@@ -196,3 +196,7 @@ def session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_date_mismatch_by_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.batch_date_mismatch_by_stream(inputs.events(spark, data_dir))
+
+
+def tokens_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.tokens_by_platform(inputs.events(spark, data_dir))

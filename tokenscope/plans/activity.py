@@ -187,6 +187,19 @@ def platform_usage(events: DataFrame) -> DataFrame:
     )
 
 
+def tokens_by_platform(events: DataFrame) -> DataFrame:
+    """Per operating system and terminal (null groups kept): events, tokens and cost (nulls as 0)."""
+    return (
+        events.groupBy("resource_os_type", "terminal_type")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.sum("total_tokens").cast("bigint").alias("tokens"),
+            F.coalesce(F.sum("cost_usd"), F.lit(0.0)).cast("double").alias("cost_usd"),
+        )
+        .orderBy(F.desc("tokens"), F.asc_nulls_last("resource_os_type"), F.asc_nulls_last("terminal_type"))
+    )
+
+
 def error_rate_by_day(events: DataFrame) -> DataFrame:
     """Per UTC day: model requests, model API errors and the errors' share of both."""
     calls = events.where(F.col("ts").isNotNull() & F.col("event_name").isin("api_request", "api_error"))
@@ -378,3 +391,9 @@ FROM (
     WHERE ts IS NOT NULL AND record_year IS NOT NULL AND record_month IS NOT NULL AND record_day IS NOT NULL
 ) GROUP BY 1
 """
+
+TOKENS_BY_PLATFORM_SQL = """
+SELECT resource_os_type, terminal_type, count(*) AS events, CAST(sum(total_tokens) AS BIGINT) AS tokens,
+       CAST(coalesce(sum(cost_usd), 0) AS DOUBLE) AS cost_usd
+FROM events GROUP BY 1, 2
+"""
