@@ -20,8 +20,8 @@ SHAPES = (
     ("assign",
      r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12,
      r"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}"""),
-    ("access", r"AKIA[A-Z0-9]+", 0, 18, r"AKIA[A-Z0-9]{14}"),
-    ("hex", r"[0-9a-f]+", 0, 16, r"(?<![0-9a-f])[0-9a-f]{16}"),
+    ("access", r"AKIA[A-Z0-9]{14,}", 0, 18, r"AKIA[A-Z0-9]{14}"),
+    ("hex", r"(?<![0-9a-f])[0-9a-f]{16,}", 0, 16, r"(?<![0-9a-f])[0-9a-f]{16}"),
 )
 #: Candidate runs for the entropy scan; the possessive form never tries a run twice.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
