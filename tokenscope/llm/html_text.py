@@ -99,12 +99,15 @@ def blocks(page: str | None) -> list[Block]:
 
 
 def features(page_blocks: list[Block]) -> list[list[float]]:
-    """Per block: words and link density of itself, the one before and the one after, and its area."""
+    """Per block: words and link density of itself, the one before and the one after, and its area.
+
+    The area is two flags: inside something around the article, and outside the page's article.
+    """
     sizes = [(float(b.words), min(1.0, b.linked / b.words)) for b in page_blocks]
     padded = [(0.0, 0.0), *sizes, (0.0, 0.0)]
-    has_article = float(any(b.article for b in page_blocks))
+    has_article = any(b.article for b in page_blocks)
     return [
-        [*padded[i + 1], *padded[i], *padded[i + 2], float(b.around), float(b.article), has_article]
+        [*padded[i + 1], *padded[i], *padded[i + 2], float(b.around), float(has_article and not b.article)]
         for i, b in enumerate(page_blocks)
     ]
 
@@ -129,7 +132,7 @@ LABELLED_PAGES = (
     """<article><div class="share"><a>Send</a></div><p>+ One line.</p><div class="advert">A new car for less than you
     think, come and see it at the dealer near you.</div><p>+ <a>A linked line of the article</a></p>
     <section class="comments"><p>Great read, thanks for this!</p></section></article><div>Sign up today</div>""",
-    """<div>Welcome to our pages about gardens and trees</div><article><h1>+ Pruning</h1><p>+ Cut the branches before the
+    """<div>Welcome to our pages about gardens and trees</div><div>Spring</div><article><h1>+ Pruning</h1><p>+ Cut the branches before the
     frost ends.</p><p>+ Done.</p></article>""",
     """<p>+ A page may hold nothing but its text.</p><p>+ So it ends here.</p>""",
 )
