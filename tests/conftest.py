@@ -81,9 +81,9 @@ def make_batches(spark, batches: list[dict]):
         rows.append(
             (
                 b.get("messageType", "DATA_MESSAGE"),
-                b.get("owner", "owner1"),
-                b.get("logGroup", "lg"),
-                b.get("logStream", "ls"),
+                b.get("owner", "000000000042"),
+                b.get("logGroup", "/telemetry/raw"),
+                b.get("logStream", "collector-a"),
                 b.get("subscriptionFilters", []),
                 events,
                 b.get("year"),

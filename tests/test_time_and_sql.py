@@ -39,14 +39,15 @@ def test_time_span_without_times(spark):
     assert got["start_ts"] is None and got["duration"] == "N/A" and got["elapsed_seconds"] is None
 
 
-@pytest.mark.parametrize("sql", ["SELECT 1;", "/* c */ select 1", "select created_at from t", "-- note\nSELECT 2"])
+@pytest.mark.parametrize("sql", ["SELECT 1;", "SELECT 'drop'", "/* c */ select 1", "select created_at from t", "-- note\nSELECT 2",
+                                 "select replace(s, 'a', '; delete') from t", "SELECT 'a -- b', 'a /* b */ c'"])
 def test_accepted_statements(sql):
-    assert check_select(sql).lower().startswith("select")
+    check_select(sql)
 
 
 @pytest.mark.parametrize("sql", [
-    "", "   ", "DROP TABLE t", "WITH x AS (SELECT 1) SELECT * FROM x", "SELECT 'drop'", "SELECT 1; SELECT 2;",
-    "SELECT reflect('java.lang.System', 'exit', 0)", "select java_method('a', 'b')", "Select * from t where x = 'DeLeTe'",
+    "", "   ", "DROP TABLE t", "WITH x AS (SELECT 1) SELECT * FROM x", "SELECT 1; SELECT 2;",
+    "SELECT reflect('java.lang.System', 'exit', 0)", "select java_method('a', 'b')",
     "insert into t select 1",
 ])
 def test_refused_statements(sql):

@@ -15,6 +15,7 @@ import threading
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tokenscope.operators.normalize import normalize_events
 from tokenscope.schemas import EMPLOYEE, LIVE_RECORD, PREDICT_REQUEST
@@ -22,7 +23,7 @@ from tokenscope.session import scratch_dir
 from tokenscope.sources.log_batches import read_log_batches
 from tokenscope.sources.warehouse import current_commit, table_dir
 
-_loaded: dict[tuple[str, str], str] = {}
+_loaded: dict[tuple, str] = {}
 _lock = threading.Lock()
 
 
@@ -39,14 +40,23 @@ def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_events(log_batches(spark, data_dir))
 
 
+def _delivered(spark: SparkSession, data_dir: str) -> tuple:
+    """Number of log-batch files, and a sum over their names, sizes and times; reads no content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, "log_batches"))
+    state = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count(F.lit(1)), F.sum(state)).first())
+
+
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's event table, loaded into storage once per session and read from there.
+    """The folder's event table, loaded into storage once per delivery and read from there.
+
+    A new, changed or removed file among the log batches means a new load.
 
     The committed version folder is immutable, so later calls read it directly.
     """
     from tokenscope.plans.ingest import EVENTS, read_event_version, write_events
 
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), *_delivered(spark, data_dir))
     with _lock:
         version_path = _loaded.get(key)
         if version_path is not None:

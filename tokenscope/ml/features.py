@@ -12,9 +12,6 @@ from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Most distinct model names a vocabulary may hold; model names are a small, curated set.
-MAX_VOCABULARY = 100_000
-
 
 def training_set(events: DataFrame, limit: int | None = None) -> DataFrame:
     """The event table projected on ``prompt_length, model, total_tokens``; all rows by default.
@@ -31,11 +28,9 @@ def training_set(events: DataFrame, limit: int | None = None) -> DataFrame:
     return rows
 
 
-def fit_model_vocabulary(df: DataFrame, column: str = "model", cap: int = MAX_VOCABULARY) -> list[str]:
-    """Distinct non-null values of ``column`` sorted by code point (bounded, then collected)."""
-    rows = df.where(F.col(column).isNotNull()).select(column).distinct().limit(cap + 1).collect()
-    if len(rows) > cap:
-        raise ValueError(f"more than {cap} distinct values in {column}")
+def fit_model_vocabulary(df: DataFrame, column: str = "model") -> list[str]:
+    """Distinct non-null values of ``column`` sorted by code point (one row per name is collected)."""
+    rows = df.where(F.col(column).isNotNull()).select(column).distinct().collect()
     return sorted(r[0] for r in rows)
 
 

@@ -241,17 +241,16 @@ def with_flattened_maps(
     return events.select("*", *additions)
 
 
-def discover_keys(events: DataFrame, map_col: str, cap: int = 10_000) -> list[str]:
+def discover_keys(events: DataFrame, map_col: str) -> list[str]:
     """Distinct keys of one text-map column, sorted; see ``discover_map_keys``."""
-    return discover_map_keys(events, [map_col], cap)[map_col]
+    return discover_map_keys(events, [map_col])[map_col]
 
 
-def discover_map_keys(events: DataFrame, map_cols: list[str], cap: int = 10_000) -> dict[str, list[str]]:
+def discover_map_keys(events: DataFrame, map_cols: list[str]) -> dict[str, list[str]]:
     """Distinct keys of several text-map columns in one pass, sorted per column.
 
     An aggregation over the whole table (partial per task, then a shuffle of distinct keys); only
-    the bounded key lists reach the driver. Fails above ``cap`` keys per column, which keeps the
-    flattened schema bounded.
+    the key lists, which become the table's columns, reach the driver.
     """
     tagged = F.flatten(
         F.array(*[F.transform(F.map_keys(F.col(c)), _tag_key(c)) for c in map_cols])
@@ -260,15 +259,12 @@ def discover_map_keys(events: DataFrame, map_cols: list[str], cap: int = 10_000)
         events.select(F.explode(tagged).alias("k"))
         .select("k.col", "k.key")
         .distinct()
-        .limit(cap * len(map_cols) + 1)
         .collect()
     )
     found: dict[str, list[str]] = {c: [] for c in map_cols}
     for r in rows:
         found[r["col"]].append(r["key"])
-    for c, keys in found.items():
-        if len(keys) > cap:
-            raise ValueError(f"more than {cap} distinct keys in {c}; raise the cap or skip flattening")
+    for keys in found.values():
         keys.sort()
     return found
 

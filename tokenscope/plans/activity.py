@@ -96,14 +96,17 @@ API_REQUEST_BODY = "devassist.api_request"
 def total_request_cost(events: DataFrame, request_body: str = API_REQUEST_BODY) -> DataFrame:
     """Exact decimal sum of ``cost_usd`` over model requests, rounded half-up to cents.
 
-    Costs are summed as decimals so the result does not depend on summation order.
+    Costs are summed as decimals so the result does not depend on summation order; once a value
+    or the total is too large for that type, they are summed as doubles.
     """
-    cost = F.col("cost_usd").cast("decimal(38,18)")
-    total = (
-        events.where(F.col("body") == request_body)
-        .agg(F.sum(F.coalesce(cost, F.lit(0).cast("decimal(38,18)"))).alias("total"))
+    cost = F.col("cost_usd").try_cast("decimal(38,18)")
+    total = events.where(F.col("body") == request_body).agg(
+        F.try_sum(cost).alias("exact"),
+        F.sum("cost_usd").alias("rough"),
+        F.coalesce(F.count("cost_usd") > F.count(cost), F.lit(False)).alias("too_large"),
     )
-    return total.select(F.round(F.coalesce("total", F.lit(0)), 2).cast("double").alias("total_cost"))
+    exact = F.when(~F.col("too_large"), F.round("exact", 2).cast("double"))
+    return total.select(F.coalesce(exact, F.round("rough", 2), F.lit(0.0)).alias("total_cost"))
 
 
 def daily_active_users(events: DataFrame) -> DataFrame:
@@ -116,15 +119,15 @@ def daily_active_users(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_users_per_day(events: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Per UTC date: HyperLogLog++ estimate of distinct users (exact for small counts).
+def approx_distinct_users_per_day(events: DataFrame, bits: int = 14) -> DataFrame:
+    """Per UTC date: HyperLogLog estimate of distinct users (exact for small counts).
 
     Mergeable sketches keep the per-day state to a few kilobytes however many events a day has.
     """
     return (
         events.where(F.col("ts").isNotNull())
         .groupBy(F.to_date("ts").alias("day"))
-        .agg(F.approx_count_distinct("user_email", relative_sd).alias("approx_users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_email", bits)).alias("approx_users"))
         .orderBy("day")
     )
 

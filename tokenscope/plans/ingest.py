@@ -128,7 +128,6 @@ def ingest(
     employee_format: str = "parquet",
     attribute_keys: list[str] | None = None,
     resource_keys: list[str] | None = None,
-    key_cap: int = 10_000,
 ) -> IngestResult:
     """Loads log batches into the event table and the directory into the employee table.
 
@@ -137,7 +136,7 @@ def ingest(
     table is replaced only once the new version is completely written.
     """
     events = normalize_events(read_log_batches(spark, log_path, log_format))
-    written, attribute_keys, resource_keys = store_events(events, warehouse, attribute_keys, resource_keys, key_cap)
+    written, attribute_keys, resource_keys = store_events(events, warehouse, attribute_keys, resource_keys)
     employees_written = None
     if employee_path is not None:
         employees_written = load_employee_directory(spark, employee_path, warehouse, employee_format)
@@ -149,7 +148,6 @@ def store_events(
     warehouse: str,
     attribute_keys: list[str] | None = None,
     resource_keys: list[str] | None = None,
-    key_cap: int = 10_000,
     decode_once: bool = True,
 ) -> tuple[int, list[str], list[str]]:
     """Writes ``events`` with flattened ``attr_*`` / ``res_*`` columns as the event table.
@@ -167,7 +165,7 @@ def store_events(
         events = events.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if discovering:
-            found = discover_map_keys(events, ["raw_attributes", "raw_resource"], key_cap)
+            found = discover_map_keys(events, ["raw_attributes", "raw_resource"])
             attribute_keys = found["raw_attributes"] if attribute_keys is None else attribute_keys
             resource_keys = found["raw_resource"] if resource_keys is None else resource_keys
         wide = with_flattened_maps(events, attribute_keys, resource_keys)

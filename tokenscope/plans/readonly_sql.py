@@ -1,13 +1,12 @@
 """Caller-written, read-only ``SELECT`` statements over the event and employee tables.
 
 The text is checked before Spark sees it, because ``spark.sql`` runs commands eagerly. Refused:
-empty text; anything not starting with ``SELECT`` once comments are removed (so ``WITH`` too);
-more than one statement; the whole words insert, update, delete, drop, alter, create, replace,
-truncate, attach, detach, pragma, copy, vacuum and shutdown anywhere, in any case (even inside
-literals); and the JVM-calling functions ``reflect``, ``try_reflect`` and ``java_method``. Direct
-file queries (``parquet.`/path` ``) are disabled while the statement is analysed. These checks
-prevent accidents; they are not a security boundary. The dialect is Spark SQL, and parameters are
-bound by name (``:name``) through ``args``.
+empty text; anything not starting with ``SELECT`` after comments (so ``WITH`` too); more than one
+statement; and the JVM-calling functions ``reflect``, ``try_reflect`` and ``java_method``. Comments
+and quoted text are skipped by the check and reach Spark unchanged. Direct file queries
+(``parquet.`/path` ``) are disabled while the statement is analysed. These checks prevent
+accidents; they are not a security boundary. The dialect is Spark SQL, and parameters are bound by
+name (``:name``) through ``args``.
 """
 
 from __future__ import annotations
@@ -17,48 +16,38 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Words that make a statement anything but a read (whole words, any case).
-REFUSED_WORDS = (
-    "insert", "update", "delete", "drop", "alter", "create", "replace",
-    "truncate", "attach", "detach", "pragma", "copy", "vacuum", "shutdown",
-)
 # Functions that call into the JVM.
 REFUSED_FUNCTIONS = ("reflect", "try_reflect", "java_method")
 
-_COMMENTS = re.compile(r"--[^\n]*|/\*.*?\*/", re.DOTALL)
-_REFUSED = re.compile(r"\b(" + "|".join(REFUSED_WORDS + REFUSED_FUNCTIONS) + r")\b", re.IGNORECASE)
+_REFUSED = re.compile(r"\b(" + "|".join(REFUSED_FUNCTIONS) + r")\b", re.IGNORECASE)
+# Quoted text and comments, whichever starts first.
+_SKIPPED = re.compile(
+    r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`)|--[^\n]*|/\*.*?\*/""", re.DOTALL)
 
 
 class RefusedStatement(ValueError):
     """The statement is not a single read-only SELECT."""
 
 
-def check_select(sql: str) -> str:
-    """Returns the statement without comments and trailing ``;``, or raises ``RefusedStatement``."""
-    if sql is None or not sql.strip():
+def check_select(sql: str | None) -> None:
+    """Raises ``RefusedStatement`` unless the text is a single read-only SELECT."""
+    text = _SKIPPED.sub(lambda match: "''" if match.group(1) else " ", sql or "").strip().rstrip("; \t\r\n")
+    if not text:
         raise RefusedStatement("empty statement")
-    text = _COMMENTS.sub(" ", sql).strip()
-    while text.endswith(";"):
-        text = text[:-1].rstrip()
-    if ";" in _strip_literals(text):
+    if ";" in text:
         raise RefusedStatement("only one statement is allowed")
-    if not re.match(r"(?is)^select\b", text):
+    if not re.match(r"(?i)select\b", text):
         raise RefusedStatement("only SELECT statements are allowed")
     found = _REFUSED.search(text)
     if found:
-        raise RefusedStatement(f"refused word: {found.group(1)}")
-    return text
-
-
-def _strip_literals(text: str) -> str:
-    return re.sub(r"'(?:[^'\\]|\\.|'')*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`", "''", text)
+        raise RefusedStatement(f"refused function: {found.group(1)}")
 
 
 def run_select(
     spark: SparkSession, tables: dict[str, DataFrame], sql: str, args: dict[str, Any] | None = None
 ) -> DataFrame:
     """Runs one checked ``SELECT`` with ``tables`` visible under their names; returns a lazy DataFrame."""
-    statement = check_select(sql)
+    check_select(sql)
     for name, df in tables.items():
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
             raise ValueError(f"bad table name {name!r}")
@@ -66,7 +55,7 @@ def run_select(
     previous = spark.conf.get("spark.sql.runSQLOnFiles", "true")
     spark.conf.set("spark.sql.runSQLOnFiles", "false")
     try:
-        return spark.sql(statement, args=args or {})
+        return spark.sql(sql, args=args or {})
     finally:
         spark.conf.set("spark.sql.runSQLOnFiles", previous)
 
