@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenscope.jobs import inputs
-from tokenscope.plans import activity, models, people, sessions, topk
+from tokenscope.plans import activity, models, people, sequences, sessions, topk
 
 
 def global_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,3 +200,11 @@ def batch_date_mismatch_by_stream(spark: SparkSession, data_dir: str) -> DataFra
 
 def tokens_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.tokens_by_platform(inputs.events(spark, data_dir))
+
+
+def tool_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.tool_sequences(inputs.events(spark, data_dir))
+
+
+def prompt_response_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.prompt_response_latency(inputs.events(spark, data_dir))
