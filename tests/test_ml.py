@@ -36,6 +36,15 @@ def test_split_is_seeded_partition_independent_and_near_one_fifth(live):
     assert one.count() == live.count()
 
 
+def test_split_divides_the_copies_of_a_repeated_record(spark):
+    rows = spark.range(2000).select(F.when(F.col("id") < 1000, F.col("id")).otherwise(-1).alias("k"), F.lit(None).alias("x"))
+    split = features.split_train_test(rows)
+    assert split.groupBy("k", "x").count().exceptAll(rows.groupBy("k", "x").count()).count() == 0
+    assert split.count() == 2000
+    assert split.where("k = -1 and is_test").count() in (200, 199)
+    assert 0.17 < split.where("is_test").count() / 2000 < 0.23
+
+
 def test_least_squares_matches_closed_form(live):
     model = token_model.fit_token_model(live, "linear")
     pdf = features.featurize(live).toPandas()

@@ -75,17 +75,31 @@ def featurize(live: DataFrame, labels: list[str] | None = None) -> DataFrame:
     )
 
 
+#: Copies of one record that a task writes in one go.
+PORTION = 4096
+
+
 def split_train_test(df: DataFrame, test_fraction: float = 0.2, seed: int = 42, column: str = "is_test") -> DataFrame:
-    """Adds ``is_test``: a seeded hash of each row's values decides its side.
+    """Adds ``is_test``: of each group of identical rows, about the fraction goes to the test side.
 
-    Unlike ``randomSplit``, the result does not depend on partitioning or row order, so a rerun
-    or a retried task gives the same split. Identical rows land on the same side.
+    A seeded hash of the row's values decides the rounding, and so the side of a row without
+    copies. Unlike ``randomSplit``, the result does not depend on partitioning or row order, so a
+    rerun or a retried task gives the same split. Columns must be groupable (no maps).
     """
     if not 0.0 <= test_fraction <= 1.0:
         raise ValueError("test_fraction must be in [0, 1]")
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
     unit = h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
-    return df.withColumn(column, unit < F.lit(test_fraction))
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    tested = F.ceil(F.col("_copies") * test_fraction - unit)
+    sides = F.array(F.struct(F.lit(True).alias("side"), tested.alias("n")),
+                    F.struct(F.lit(False).alias("side"), (F.col("_copies") - tested).alias("n")))
+    # A record repeated very often is handed out in portions, so that many tasks write its copies.
+    counted = copies.select(*df.columns, F.explode(sides).alias("_s")).where("_s.n > 0")
+    starts = F.sequence(F.lit(0).cast("long"), F.col("_s.n") - 1, F.lit(PORTION).cast("long"))
+    portions = counted.select("*", F.explode(starts).alias("_start")).hint("rebalance")
+    again = F.array_repeat(F.col("_s.side"), F.least(F.col("_s.n") - F.col("_start"), F.lit(PORTION)).cast("int"))
+    return portions.select(*df.columns, F.explode(again).alias(column))
 
 
 # Reference SQL (DuckDB dialect) over the live_records and events tables.
