@@ -205,3 +205,29 @@ def test_ansi_off_gives_the_same_rows(spark):
         assert _events(spark, [one_event(message)]).collect() == ansi_on
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_only_a_single_object_is_an_object_message(spark):
+    from tokenscope.operators.normalize import decode_messages
+
+    # Messages made up for the test.
+    cases = {
+        '{"body":"a"} {"body":"b"}': False,
+        '{"body":"a"}{"body":"b"}': False,
+        '{"body":"a"}, {"body":"b"}': False,
+        '{"body":"a"} x}': False,
+        '{"body":"a } b", "attributes":{"k":"} {"}}': True,
+        '{"attributes":{"k":[{"x":1}, {"x":2}]}, "resource":{}} ': True,
+    }
+    rows = spark.createDataFrame([(m,) for m in cases], "message string")
+    got = {r["message"]: (r["_is_object"], r["body"]) for r in decode_messages(rows).collect()}
+    assert {m: found for m, (found, _) in got.items()} == cases
+    assert all(got[m][1] == m for m, single in cases.items() if not single)
+
+
+def test_impossible_batch_dates_do_not_count(spark):
+    from tokenscope.plans.activity import batch_date_mismatch_by_stream
+
+    rows = spark.sql("""SELECT 's' AS record_logStream, timestamp_ntz'2026-03-02 10:00:00' AS ts, date'2026-03-02' AS event_date,
+                        2026L AS record_year, explode(array(2L, 3L)) AS record_month, 30L AS record_day""")
+    assert [tuple(r) for r in batch_date_mismatch_by_stream(rows).collect()] == [("s", 1, 1, 28)]

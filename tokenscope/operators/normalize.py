@@ -39,6 +39,8 @@ MESSAGE_DDL = (
 JSON_OPTIONS = {"columnNameOfCorruptRecord": "_malformed", "allowSingleQuotes": "false"}
 _ROOT_ONLY_DDL = "_malformed STRING"
 _ENDS_LIKE_OBJECT = r"\}[ \t\r\n]*$"
+# Inside one object, a closing brace outside strings is followed by an end, or by a comma and more.
+_MAY_HOLD_MORE = r"\}[ \t\r\n]*[^,}\] \t\r\n]|\}[ \t\r\n]*,[ \t\r\n]*\{"
 
 def _empty_text_map() -> Column:
     return F.create_map().cast("map<string,string>")
@@ -82,11 +84,16 @@ def is_object_message(message: Column, decoded: Column) -> Column:
     ``from_json`` flags a record both for malformed text and for a member of the wrong type (an
     ``attributes`` array, say); only in the second case is the message still an object, which a
     root-only decode settles. That second decode runs only for flagged rows.
+
+    ``from_json`` stops after the first of several objects. Where a closing brace is followed by
+    what may be another one, the message is also read as the only element of an array.
     """
     root_ok = F.from_json(message, _ROOT_ONLY_DDL, JSON_OPTIONS)["_malformed"].isNull()
     well_formed = F.when(decoded["_malformed"].isNull(), F.lit(True)).otherwise(root_ok)
+    elements = F.from_json(F.concat(F.lit("["), message, F.lit("]")), "array<struct<_none string>>", JSON_OPTIONS)
+    alone = F.when(message.rlike(_MAY_HOLD_MORE), F.size(elements) == 1).otherwise(F.lit(True))
     return F.coalesce(
-        message.isNotNull() & decoded.isNotNull() & message.rlike(_ENDS_LIKE_OBJECT) & well_formed,
+        message.isNotNull() & decoded.isNotNull() & message.rlike(_ENDS_LIKE_OBJECT) & well_formed & alone,
         F.lit(False),
     )
 

@@ -235,16 +235,12 @@ def redelivered_events_by_stream(events: DataFrame) -> DataFrame:
 def batch_date_mismatch_by_stream(events: DataFrame) -> DataFrame:
     """Per collector stream: events whose UTC date differs from their batch's stamped date.
 
-    Only events with both a time and a batch date count. ``max_gap_days`` is the largest distance
+    Only events with both a time and a batch date count; 30 February is no date. ``max_gap_days`` is the largest distance
     in days between an event's date and its batch date (0 when all agree).
     """
-    batch_date = F.make_date(
-        F.col("record_year").cast("int"), F.col("record_month").cast("int"), F.col("record_day").cast("int")
-    )
-    dated = events.where(
-        F.col("ts").isNotNull() & F.col("record_year").isNotNull() & F.col("record_month").isNotNull()
-        & F.col("record_day").isNotNull()
-    ).select("record_logStream", F.abs(F.datediff(F.col("event_date"), batch_date)).alias("_gap"))
+    parts = [F.col(f"record_{part}").cast("string") for part in ("year", "month", "day")]
+    batch_date = F.concat(parts[0], F.lit("-"), parts[1], F.lit("-"), parts[2]).try_cast("date")
+    dated = events.where(F.col("ts").isNotNull() & batch_date.isNotNull()).select("record_logStream", F.abs(F.datediff(F.col("event_date"), batch_date)).alias("_gap"))
     return (
         dated.groupBy("record_logStream")
         .agg(
