@@ -1,9 +1,9 @@
 """Passages that repeat, with small changes, across documents.
 
 Runs of words shared by two documents are seeds. Seeds that lie in the same order in both are
-chained, at a cost for what lies between them, and the texts along a chain are aligned. Every seed
-links its documents to one of them only, the first that has it, so a passage in a thousand
-documents gives a thousand links.
+chained, at a cost for what lies between them, and the texts along a chain are aligned. Where a chain
+holds too many changes, it is split into the passages between them. Every seed its documents to one of them only, the first that has it, so a passage in a thousand documents gives
+a thousand links.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ SEED_WORDS = 8
 #: that share 23 words in a row always share a used seed.
 SEED_WINDOW = 16
 PASSAGE_WORDS = 50
+#: Equal words of the smallest part that a passage may be pieced together from.
+PART_WORDS = 8
 SIMILARITY = 0.8
 #: Cost of each word skipped in either document, against the words of a seed.
 GAP_COST = 0.1
@@ -97,34 +99,68 @@ def chains(own: np.ndarray, other: np.ndarray) -> list[list[int]]:
     return found
 
 
-def aligned(own: list[str], other: list[str], starts: list[tuple[int, int]]) -> tuple[int, int, int, int, int]:
-    """Start and end of a passage on both sides and its equal words, along a chain of seeds."""
-    (a, b), equal = starts[0], 0
-    first_a, first_b = a, b
+def aligned(own: list[str], other: list[str], starts: list[tuple[int, int]]) -> np.ndarray:
+    """The places of equal words on both sides, one row each, along a chain of seeds and around it."""
+    (a, b), equal = starts[0], []
+
+    def reach(x: int, y: int, step: int) -> list[tuple[int, int]]:
+        """The equal words further on, up to the last gain that outweighs the changes."""
+        best = score = kept = 0
+        same = []
+        while score > best - 6 and 0 <= x < len(own) and 0 <= y < len(other):
+            if own[x] == other[y]:
+                same.append((x, y))
+                score += 1
+            else:
+                score -= 2
+            if score > best:
+                best, kept = score, len(same)
+            x, y = x + step, y + step
+        return same[:kept]
+
+    before = reach(a - 1, b - 1, -1)[::-1]
     for x, y in starts:
         if x >= a and y >= b:
             gap = SequenceMatcher(None, own[a:x], other[b:y], autojunk=False)
-            equal += sum(block.size for block in gap.get_matching_blocks())
+            equal += [(a + m.a + i, b + m.b + i) for m in gap.get_matching_blocks() for i in range(m.size)]
             a, b = x, y
         grow = max(0, min(x + SEED_WORDS - a, y + SEED_WORDS - b))
-        equal, a, b = equal + grow, a + grow, b + grow
+        equal += [(a + i, b + i) for i in range(grow) if own[a + i] == other[b + i]]
+        a, b = a + grow, b + grow
+    return np.array(before + equal + reach(a, b, 1))
 
-    def reach(x: int, y: int, step: int) -> tuple[int, int]:
-        """Words to go on for, and the equal ones: to the last gain that outweighs the changes."""
-        best = gained = score = length = 0
-        best_length = 0
-        while score > best - 6 and 0 <= x < len(own) and 0 <= y < len(other):
-            length += 1
-            same = own[x] == other[y]
-            gained, score = gained + same, score + (1 if same else -2)
-            if score > best:
-                best, best_length, best_gained = score, length, gained
-            x, y = x + step, y + step
-        return (best_length, best_gained) if best_length else (0, 0)
 
-    left, more = reach(first_a - 1, first_b - 1, -1)
-    right, again = reach(a, b, 1)
-    return first_a - left, a + right, first_b - left, b + right, equal + more + again
+def similar_parts(equal: np.ndarray) -> list[np.ndarray]:
+    """Splits aligned equal words into parts in which they are at least 0.8 of the words.
+
+    All of them if they are similar enough as a whole, else the longest part that is, and the same
+    again for what is left on both sides of it.
+    """
+    found, rest = [], [equal]
+    while rest:
+        equal = rest.pop()
+        if len(equal) < PART_WORDS:
+            continue
+        if len(equal) >= SIMILARITY * (np.ptp(equal, axis=0).max() + 1):
+            found.append(equal)
+            continue
+        # Words up to each equal one, on the side with more of them. A part is similar where the
+        # balance, in fifths of a word, does not fall.
+        upto = np.append(0, np.cumsum(np.diff(equal, axis=0).max(axis=1)))
+        balance = 5 * np.arange(len(equal)) - 4 * upto
+        lowest = np.minimum.accumulate(balance)
+        first = np.searchsorted(-lowest, -balance - 1)
+        end = int(np.argmax(upto - upto[first]))
+        start = int(first[end])
+        # Ends with more changes than they are worth go, as long as a whole passage is left.
+        gain = 3 * np.arange(len(equal)) - 2 * upto
+        least = min(PASSAGE_WORDS, upto[end] - upto[start] + 1)
+        start += int(np.argmin(np.where(upto[end] - upto[start:end + 1] + 1 >= least, gain[start:end + 1], np.inf)))
+        end -= int(np.argmax(np.where(upto[start:end + 1] - upto[start] + 1 >= least, gain[start:end + 1], -np.inf)[::-1]))
+        if end - start + 1 >= PART_WORDS:
+            found.append(equal[start:end + 1])
+            rest += [equal[:start], equal[end + 1:]]
+    return found
 
 
 def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,9 +173,9 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, other = text.lower().split(), other_text.lower().split()
             x, y = np.array(places), np.array(other_places)
             for chain in chains(x, y):
-                start, end, other_start, other_end, equal = aligned(own, other, [(places[m], other_places[m]) for m in chain])
-                if equal >= SIMILARITY * max(end - start, other_end - other_start):
-                    rows.append((doc_id, start, end, other_id, other_start, other_end, equal))
+                for part in similar_parts(aligned(own, other, [(places[m], other_places[m]) for m in chain])):
+                    (start, other_start), (end, other_end) = part[0].tolist(), (part[-1] + 1).tolist()
+                    rows.append((doc_id, start, end, other_id, other_start, other_end, len(part)))
         values = list(zip(*rows, strict=True)) or [[]] * len(columns)
         yield pa.RecordBatch.from_arrays([pa.array(v, pa.int64()) for v in values], columns)
 
