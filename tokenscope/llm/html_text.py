@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from tokenscope.llm.tables import read_table
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|select|iframe|title)\b.*?(?:</\1\s*>|$)"
+    # Of the skipped elements only an svg can end at its own tag.
+    r"""<!--.*?(?:-->|$)|<svg(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*(?<=/)>"""
+    r"|<(script|style|noscript|template|svg|textarea|select|iframe|title)(?=[\s/>]).*?(?:</\1\s*>|$)"
     r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)""",
     re.DOTALL | re.IGNORECASE)
 #: Elements that go on inside a line of text; all others end a block.
