@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from tokenscope.llm.tables import read_table, stored
 
-SEED_WORDS = 8
-#: Of so many neighbouring seeds at least one is used, the same in every document: two documents
-#: that share 23 words in a row always share a used seed.
-SEED_WINDOW = 16
+SEED_WORDS = 5
+#: Of so many neighbouring seeds at least one is used, the same in every document. Of passages of 50
+#: words with 10 changed at random, over 99% share the two used seeds that make a pair of documents.
+SEED_WINDOW = 3
 PASSAGE_WORDS = 50
 #: Equal words of the smallest part that a passage may be pieced together from.
 PART_WORDS = 8
@@ -104,19 +104,18 @@ def aligned(own: list[str], other: list[str], starts: list[tuple[int, int]]) ->
     (a, b), equal = starts[0], []
 
     def reach(x: int, y: int, step: int) -> list[tuple[int, int]]:
-        """The equal words further on, up to the last gain that outweighs the changes."""
-        best = score = kept = 0
+        """The equal words further on, until changes outweigh them for long."""
+        best = score = 0
         same = []
-        while score > best - 6 and 0 <= x < len(own) and 0 <= y < len(other):
+        while score > best - 10 and 0 <= x < len(own) and 0 <= y < len(other):
             if own[x] == other[y]:
                 same.append((x, y))
                 score += 1
             else:
                 score -= 2
-            if score > best:
-                best, kept = score, len(same)
+            best = max(best, score)
             x, y = x + step, y + step
-        return same[:kept]
+        return same
 
     before = reach(a - 1, b - 1, -1)[::-1]
     for x, y in starts:
@@ -141,17 +140,15 @@ def similar_parts(equal: np.ndarray) -> list[np.ndarray]:
         equal = rest.pop()
         if len(equal) < PART_WORDS:
             continue
-        if len(equal) >= SIMILARITY * (np.ptp(equal, axis=0).max() + 1):
-            found.append(equal)
-            continue
         # Words up to each equal one, on the side with more of them. A part is similar where the
         # balance, in fifths of a word, does not fall.
         upto = np.append(0, np.cumsum(np.diff(equal, axis=0).max(axis=1)))
         balance = 5 * np.arange(len(equal)) - 4 * upto
-        lowest = np.minimum.accumulate(balance)
-        first = np.searchsorted(-lowest, -balance - 1)
-        end = int(np.argmax(upto - upto[first]))
-        start = int(first[end])
+        start, end = 0, len(equal) - 1
+        if len(equal) < SIMILARITY * (np.ptp(equal, axis=0).max() + 1):
+            first = np.searchsorted(-np.minimum.accumulate(balance), -balance - 1)
+            end = int(np.argmax(upto - upto[first]))
+            start = int(first[end])
         # Ends with more changes than they are worth go, as long as a whole passage is left.
         gain = 3 * np.arange(len(equal)) - 2 * upto
         least = min(PASSAGE_WORDS, upto[end] - upto[start] + 1)
@@ -196,7 +193,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         "seed", F.col("first.doc_id").alias("other_id"), F.col("first.place").alias("other_place"))
     matches = found.join(firsts, "seed").where("doc_id <> other_id")
     pairs = matches.groupBy("doc_id", "other_id").agg(F.collect_list(F.struct("place", "other_place")).alias("m"))
-    pairs = pairs.select("doc_id", "other_id", F.col("m.place").alias("places"), F.col("m.other_place").alias("other_places"))
+    pairs = pairs.where(F.size("m") > 1).select("doc_id", "other_id", F.col("m.place").alias("places"), F.col("m.other_place").alias("other_places"))
     both = pairs.join(texts, "doc_id").join(texts.select(F.col("doc_id").alias("other_id"), F.col("text").alias("other_text")), "other_id")
     parts = both.mapInArrow(_chained, ", ".join(f"{c} long" for c in (
         "doc_id", "start", "end", "other_id", "other_start", "other_end", "equal")))
