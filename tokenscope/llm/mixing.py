@@ -99,10 +99,14 @@ def mixture_plan(docs: DataFrame, seed: int = 0) -> DataFrame:
 def mixture(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mixed documents: each row of ``docs`` as often as the plan takes it.
 
-    Needs unique doc_ids; rows with a null doc_id are left out.
+    Needs unique doc_ids; rows with a null doc_id are numbered and take part like all others.
     """
-    plan = mixture_plan(docs, seed).where("copies > 0").select("doc_id", "copies")
-    taken = docs.join(plan.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"))
+    # The numbers depend on how the rows are read, so they are stored with them.
+    unnamed = stored(docs.where("doc_id is null").withColumn("_row", F.monotonically_increasing_id()), "without-id")
+    rows = docs.where("doc_id is not null").withColumn("_row", F.lit(None).cast("long")).unionByName(unnamed)
+    plan = mixture_plan(rows.withColumn("doc_id", F.struct("doc_id", "_row")), seed).where("copies > 0")
+    plan = plan.select(F.col("doc_id.doc_id").alias("_id"), F.col("doc_id._row").alias("_number"), "copies")
+    taken = rows.join(plan, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("_row").eqNullSafe(F.col("_number")))
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
 
 
