@@ -29,8 +29,8 @@ TOP = 2000
 COVERED = 80
 #: Size of the bitmap of frequent groups: 2^27 bits are 16 MB.
 FILTER_BITS = 27
-#: Bytes of text that are cut into words at once, and occurrences that are counted at once.
-_PART_BYTES, _COUNTED = 4 << 20, 4 << 20
+#: Bytes of text that are cut into words at once, and occurrences that are joined and counted at once.
+_PART_BYTES, _COUNTED = 2 << 20, 2 << 20
 _STEP, _WORD, _SPACE, _BREAK = np.uint64(0x9E3779B97F4A7C15), 0, 1, 2
 
 
@@ -77,16 +77,21 @@ class _Cut:
             self.codes = np.empty(0, np.uint64)
 
 
+def _sliced(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of up to ``limit`` by the rows' sizes, of one row at least."""
+    upto, start = np.cumsum(sizes), 0
+    while start < len(upto):
+        stop = max(start + 1, int(np.searchsorted(upto, (upto[start - 1] if start else 0) + limit, "right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str | None], list[str]]]:
-    """Texts and their languages, about four megabytes at a time."""
+    """Texts and their languages, a few megabytes at a time."""
     for batch in batches:
-        size = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
-        start = 0
-        while start < len(size):
-            stop = max(start + 1, int(np.searchsorted(size, (size[start - 1] if start else 0) + _PART_BYTES, "right")))
-            part = batch.slice(start, stop - start)
+        sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        for part in _sliced(batch, sizes.astype(np.int64), _PART_BYTES):
             yield part.column("text").to_pylist(), part.column("lang").to_pylist()
-            start = stop
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,11 +113,13 @@ def _lists(values: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[keep].view(np.int64)))], ["codes"])
 
 
-def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The codes of a relation's texts one after another, and where each text ends."""
-    lists = batch.column("codes")
-    offsets = lists.offsets.to_numpy()
-    return lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64), offsets[1:] - offsets[0]
+def _flat(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The codes of some of a relation's texts one after another, and where each text ends."""
+    for batch in batches:
+        for part in _sliced(batch, batch.column("codes").value_lengths().to_numpy().astype(np.int64), _COUNTED):
+            lists = part.column("codes")
+            offsets = lists.offsets.to_numpy()
+            yield lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64), offsets[1:] - offsets[0]
 
 
 def _joined(codes: np.ndarray) -> np.ndarray:
@@ -123,24 +130,13 @@ def _joined(codes: np.ndarray) -> np.ndarray:
 
 def _group_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of each group one longer than those of the relation, with the two groups it joins."""
-    def counted(waiting: list[np.ndarray]) -> pa.RecordBatch:
-        codes = np.concatenate(waiting)
+    for codes, _ in _flat(batches):
+        # Every text's list begins with a zero, so nothing joins across texts.
         longer = _joined(codes)
         places = np.flatnonzero(longer)
         _, first, n = np.unique(longer[places], return_index=True, return_counts=True)
         at = places[first]
-        return pa.RecordBatch.from_arrays([pa.array(codes[at].view(np.int64)), pa.array(codes[at + 1].view(np.int64)), pa.array(n)], ["head", "tail", "n"])
-
-    waiting, size = [], 0
-    for batch in batches:
-        # Every text's list begins with a zero, so nothing joins across texts.
-        waiting.append(_flat(batch)[0].copy())
-        size += len(waiting[-1])
-        if size > _COUNTED:
-            yield counted(waiting)
-            waiting, size = [], 0
-    if waiting:
-        yield counted(waiting)
+        yield pa.RecordBatch.from_arrays([pa.array(codes[at].view(np.int64)), pa.array(codes[at + 1].view(np.int64)), pa.array(n)], ["head", "tail", "n"])
 
 
 def _bitmap(groups: DataFrame) -> np.ndarray:
@@ -205,8 +201,7 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
 def _extended(only: Callable[[np.ndarray], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The relation of the groups one longer, frequent ones only."""
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, ends = _flat(batch)
+        for codes, ends in _flat(batches):
             yield _lists(only(_joined(codes)), ends)
 
     return extend

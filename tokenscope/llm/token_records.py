@@ -29,8 +29,8 @@ END_ID = 1
 FILE_BYTES = 128 << 20
 #: Neighbouring records are read together up to this size.
 READ_BYTES = 4 << 20
-#: Tokenised words that a worker remembers at a time.
-_REMEMBERED = 300_000
+#: Tokenised words that a worker remembers at a time, and letters of the texts that it encodes at once.
+_REMEMBERED, _TOGETHER = 600_000, 2_000_000
 _HEAD = "<B?q"
 _CRC_BLOCK = 64
 INDEX = "slice int, file string, offset long, bytes long, tokens long, start long"
@@ -105,17 +105,22 @@ class _Words:
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        words = text.split(" ")
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            if len(self.known) > _REMEMBERED:
-                self.known.clear()
-            new = [word for word in set(words) if word not in self.known]
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        start = 0
+        while start < len(texts):
+            stop, letters = start + 1, len(texts[start])
+            while stop < len(texts) and letters < _TOGETHER:
+                letters += len(texts[stop])
+                stop += 1
+            lists = [text.split(" ") for text in texts[start:stop]]
+            used = set().union(*lists)
+            new = list(used - self.known.keys())
+            if len(self.known) + len(new) > _REMEMBERED:
+                self.known = {word: self.known[word] for word in used & self.known.keys()}
             for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
                 self.known[word] = np.array(found.ids, f"<u{self.width}").tobytes()
-            return b"".join(map(self.known.__getitem__, words))
+            yield from (b"".join(map(self.known.__getitem__, words)) for words in lists)
+            start = stop
 
 
 @lru_cache(maxsize=1)
@@ -154,7 +159,7 @@ def write_records(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_
             if out is None:
                 store.create_dir(folder, recursive=True)
                 out = store.open_output_stream(f"{folder}/{name}")
-            ids = [words.encode(text) + last for text in batch.column("text").to_pylist()]
+            ids = [data + last for data in words.encode(batch.column("text").to_pylist())]
             heads = [struct.pack(_HEAD, words.width, i is not None, i or 0) for i in batch.column("doc_id").to_pylist()]
             records = framed([head + data for head, data in zip(heads, ids, strict=True)])
             out.write(b"".join(records))
@@ -174,14 +179,16 @@ def write_records(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """The index of the record files below ``path``, with whole paths."""
+    """The index of the record files below ``path`` by ``start``, with whole paths and a part per file."""
     index = spark.read.schema(INDEX).parquet(f"{path}/index")
     # One row per file.
     sums = index.groupBy("slice").agg(F.sum("tokens").alias("n"))
     earlier = F.sum("n").over(Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1))
     sums = sums.select("slice", F.coalesce(earlier, F.lit(0)).alias("before"))
-    return index.join(sums, "slice").select(
+    rows = index.join(sums, "slice").select(
         "slice", F.concat(F.lit(f"{path}/records/"), "file").alias("file"), "offset", "bytes", "tokens", (F.col("start") + F.col("before")).alias("start"))
+    # The index is small, what it points to is not: as many tasks read as wrote.
+    return rows.repartitionByRange(max(1, sums.count()), "start").sortWithinPartitions("start")
 
 
 def _runs(batch: pa.RecordBatch) -> Iterator[tuple[str, int, list[int]]]:
