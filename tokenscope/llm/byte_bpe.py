@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import base64
 import struct
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,8 @@ from tokenscope.llm.tables import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Letters that stand for the 256 bytes, none of them white space.
 _LETTERS = {byte: chr(0x100 + byte) for byte in range(256)}
-_SEPARATOR = chr(0x200)
-#: Encoded pieces that a worker remembers at a time.
-_REMEMBERED = 200_000
+#: Encoded pieces that a worker remembers at a time, and letters of the texts that it encodes at once.
+_REMEMBERED, _TOGETHER = 800_000, 1_000_000
 
 
 def _field(number: int, value: bytes | int | float | str) -> bytes:
@@ -61,34 +62,36 @@ class _Coder:
         self.ids = np.array(sorted(ranks.values()), np.int32)
         self.ranks, self.split, self.known = ranks, regex.compile(PATTERN).findall, {}
 
-    def learn(self, pieces: set[str]) -> None:
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
+    def learn(self, used: set[str]) -> None:
+        new = used - self.known.keys()
+        if len(self.known) + len(new) > _REMEMBERED:
+            # What the texts use now is what they use most.
+            self.known = {piece: self.known[piece] for piece in used & self.known.keys()}
         merged = {}
-        for piece in pieces:
-            if piece in self.known:
-                continue
+        for piece in new:
             data = piece.encode()
             if data in self.ranks:
                 self.known[piece] = struct.pack("=i", self.ranks[data])
             else:
                 merged[piece] = data.decode("latin-1").translate(_LETTERS)
-        if merged:
-            # No token holds the separator, so nothing merges across it.
-            places = np.array(self.model.encode(_SEPARATOR.join(merged.values()), out_type=int), np.int64)
-            ends = np.append(np.flatnonzero(places == len(self.ids)), len(places)).tolist()
-            data, start = np.append(self.ids, np.int32(-1))[places].tobytes(), 0
-            for piece, end in zip(merged, ends, strict=True):
-                self.known[piece] = data[4 * start:4 * end]
-                start = end + 1
-
-    def encode(self, text: str) -> np.ndarray:
-        pieces = self.split(text)
-        try:
-            return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32)
-        except KeyError:
-            self.learn(set(pieces))
-            return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32)
+        found = self.model.encode(list(merged.values()), out_type=int, num_threads=1)
+        data, start = self.ids[np.fromiter(chain.from_iterable(found), np.int64)].tobytes(), 0
+        for piece, places in zip(merged, found, strict=True):
+            end = start + 4 * len(places)
+            self.known[piece] = data[start:end]
+            start = end
+
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        start = 0
+        while start < len(texts):
+            stop, letters = start + 1, len(texts[start])
+            while stop < len(texts) and letters < _TOGETHER:
+                letters += len(texts[stop])
+                stop += 1
+            lists = [self.split(text) for text in texts[start:stop]]
+            self.learn(set().union(*lists))
+            yield from (np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32) for pieces in lists)
+            start = stop
 
 
 @lru_cache(maxsize=2)
@@ -112,7 +115,7 @@ def encoded(text: Column, vocabulary: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         coder = _coder(vocabulary)
-        ids = [coder.encode(text or "") for text in texts.to_pylist()]
+        ids = list(coder.encode([text or "" for text in texts.to_pylist()]))
         ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
 

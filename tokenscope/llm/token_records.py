@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import struct
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,7 +31,7 @@ FILE_BYTES = 128 << 20
 #: Neighbouring records are read together up to this size.
 READ_BYTES = 4 << 20
 #: Tokenised words that a worker remembers at a time, and letters of the texts that it encodes at once.
-_REMEMBERED, _TOGETHER = 600_000, 2_000_000
+_REMEMBERED, _TOGETHER = 1_000_000, 2_000_000
 _HEAD = "<B?q"
 _CRC_BLOCK = 64
 INDEX = "slice int, file string, offset long, bytes long, tokens long, start long"
@@ -102,7 +103,7 @@ class _Words:
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # a text that spells a special token stays text
-        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.width, self.kind = (2, "H") if self.tokenizer.get_vocab_size() <= 1 << 16 else (4, "I")
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
@@ -118,7 +119,7 @@ class _Words:
             if len(self.known) + len(new) > _REMEMBERED:
                 self.known = {word: self.known[word] for word in used & self.known.keys()}
             for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, f"<u{self.width}").tobytes()
+                self.known[word] = array(self.kind, found.ids).tobytes()
             yield from (b"".join(map(self.known.__getitem__, words)) for words in lists)
             start = stop
 
