@@ -9,7 +9,7 @@ from tests.conftest import make_batches, one_event
 from tokenscope.jobs import inputs
 from tokenscope.operators.normalize import normalize_events
 from tokenscope.operators.quality import dedupe_events, problem_events
-from tokenscope.plans import ingest
+from tokenscope.plans import activity, ingest, models, sessions, topk
 from tokenscope.plans.rollup import load_rollup, merge_increment
 from tokenscope.plans.sessions import user_daily_rollup
 from tokenscope.schemas import EVENT_COLUMNS
@@ -182,3 +182,22 @@ def test_huge_request_cost_is_summed_as_double(spark):
 
     costs = spark.createDataFrame([("devassist.api_request", 1e21), ("devassist.api_request", 1.0)], "body string, cost_usd double")
     assert total_request_cost(costs).first()[0] == 1e21
+
+
+def test_the_largest_integers_pass_the_load_and_all_token_sums(spark, scratch):
+    # Made-up measures at the ends of 64 bits.
+    largest, smallest = str(2**63 - 1), str(-(2**63))
+    values = [(largest, "1"), (largest, largest), (smallest, smallest), ("5", "6")]
+    messages = [{"attributes": {"event.name": "api_request", "model": "m", "user.email": "a@b.example", "session.id": "s",
+                                "input_tokens": i, "output_tokens": o, "cache_read_tokens": largest, "duration_ms": largest,
+                                "prompt_length": largest}} for i, o in values]
+    batches = make_batches(spark, [one_event(m, event_id=str(i)) for i, m in enumerate(messages)])
+    events = normalize_events(batches).cache()
+    totals = {r.id: r.total_tokens for r in events.collect()}
+    assert totals == {"0": 2**63 - 1, "1": 2**63 - 1, "2": -(2**63), "3": 11}
+    high = events.where("id < 2")
+    assert activity.global_metrics(high).first().total_tokens == 2**63 - 1
+    assert activity.tokens_per_day(high).first().tokens == 2**63 - 1
+    for plan in (models.model_usage, models.cache_efficiency_by_model, topk.top_users_by_tokens, sessions.session_summary,
+                 sessions.user_daily_rollup, activity.tokens_by_platform, activity.hourly_tokens_series):
+        assert plan(high).collect()

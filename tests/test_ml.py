@@ -68,10 +68,12 @@ def test_constant_feature_gets_zero_coefficient(spark):
 
 
 def test_forest_beats_the_mean_on_held_out_rows(live):
-    scored = token_model.forest_on_split(live)
-    r2 = token_model.r2_score(scored).first()["r2"]
-    assert r2 >= 0.8
-    assert scored.where(F.isnan("prediction") | F.col("prediction").isNull()).count() == 0
+    found = []
+    for seed in (42, 1, 7, 99):
+        scored = token_model.forest_on_split(live, seed=seed)
+        assert scored.where(F.isnan("prediction") | F.col("prediction").isNull()).count() == 0
+        found.append(token_model.r2_score(scored).first()["r2"])
+    assert found[0] >= 0.8 and sum(found) / len(found) >= 0.8
 
 
 def test_saved_and_reloaded_model_agree_and_score_requests(spark, sf001, live, scratch):

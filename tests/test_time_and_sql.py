@@ -48,6 +48,8 @@ def test_accepted_statements(sql):
 @pytest.mark.parametrize("sql", [
     "", "   ", "DROP TABLE t", "WITH x AS (SELECT 1) SELECT * FROM x", "SELECT 1; SELECT 2;",
     "SELECT reflect('java.lang.System', 'exit', 0)", "select java_method('a', 'b')",
+    "SELECT `java_method`('a', 'b')", "SELECT (SELECT max(`Reflect` /* x */ ('a', 'b')))", "SELECT IDENTIFIER('reflect')('a', 'b')",
+    "SELECT TRANSFORM(a) USING 'cat' AS (b) FROM t", "SELECT * FROM (SELECT TRANSFORM(a) USING r\"cat\" FROM t)", "SELECT * FROM (FROM t MAP a USING 'cat')",
     "insert into t select 1",
 ])
 def test_refused_statements(sql):

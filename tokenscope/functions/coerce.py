@@ -86,3 +86,17 @@ def prompt_length_from_text(primary: Column, fallback: Column, typed_primary, ty
         .when(primary.isNull() | (primary == ""), long_from_text(fallback, typed_fallback))
         .otherwise(long_from_text(primary, typed_primary))
     )
+
+
+_LARGEST, _SMALLEST = (1 << 63) - 1, -(1 << 63)
+
+
+def bounded_plus(a: Column, b: Column) -> Column:
+    """a + b; a sum outside 64 bits is the largest or smallest integer instead of an error."""
+    return F.coalesce(F.try_add(a, b), F.when(a > 0, F.lit(_LARGEST)).when(a < 0, F.lit(_SMALLEST)))
+
+
+def bounded_sum(name: str) -> Column:
+    """Sum of an integer column, null without values; outside 64 bits as in ``bounded_plus``."""
+    rough = F.sum(F.col(name).cast("double"))
+    return F.coalesce(F.try_sum(name), F.when(rough > 0, F.lit(_LARGEST)).when(rough <= 0, F.lit(_SMALLEST)))

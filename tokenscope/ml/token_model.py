@@ -33,6 +33,13 @@ def _feature_stages(labels: list[str]) -> list:
     ]
 
 
+def _least_squares(intercept: bool = True, prediction: str = "prediction") -> LinearRegression:
+    return LinearRegression(
+        featuresCol="features", labelCol="label", predictionCol=prediction, solver="normal", regParam=0.0,
+        fitIntercept=intercept, standardization=False,
+    )
+
+
 def forest(num_trees: int = 50, seed: int = 42, max_depth: int = 10, max_bins: int = 4096) -> RandomForestRegressor:
     """Random forest over both features at every split (few features, so no subsampling).
 
@@ -43,8 +50,8 @@ def forest(num_trees: int = 50, seed: int = 42, max_depth: int = 10, max_bins: i
     """
     return RandomForestRegressor(
         featuresCol="features",
-        labelCol="label",
-        predictionCol="prediction",
+        labelCol="rest",
+        predictionCol="correction",
         numTrees=num_trees,
         seed=seed,
         maxDepth=max_depth,
@@ -65,15 +72,19 @@ def fit_token_model(live: DataFrame, kind: str = "forest", labels: list[str] | N
         raise ValueError("cannot train the token model on empty input")
     labels = fit_model_vocabulary(live) if labels is None else labels
     if kind == "forest":
-        estimator = forest(**params)
+        # Tokens grow with the prompt, and trees cannot go beyond the lengths they saw: they learn what
+        # a straight line leaves.
+        estimators = [
+            _least_squares(prediction="trend"),
+            SQLTransformer(statement="SELECT *, label - trend AS rest FROM __THIS__"),
+            forest(**params),
+            SQLTransformer(statement="SELECT *, trend + correction AS prediction FROM __THIS__"),
+        ]
     elif kind == "linear":
-        estimator = LinearRegression(
-            featuresCol="features", labelCol="label", solver="normal", regParam=0.0,
-            fitIntercept=params.get("intercept", True), standardization=False,
-        )
+        estimators = [_least_squares(params.get("intercept", True))]
     else:
         raise ValueError(f"unknown model kind {kind!r}")
-    return Pipeline(stages=[*_feature_stages(labels), estimator]).fit(live)
+    return Pipeline(stages=[*_feature_stages(labels), *estimators]).fit(live)
 
 
 def model_labels(model: PipelineModel) -> list[str]:
@@ -120,10 +131,12 @@ def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
         "*",
         F.col("prompt_length").cast("double").alias("prompt_length_f"),
         F.col("model_code").cast("double").alias("model_code_f"),
+        F.lit(None).cast("double").alias("label"),
     )
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
-    regressor = model.stages[-1]
-    predicted = regressor.transform(assembler.transform(features))
+    predicted = assembler.transform(features)
+    for stage in model.stages[len(_feature_stages([])):]:
+        predicted = stage.transform(predicted)
     return predicted.select(
         "request_id",
         "model_code",

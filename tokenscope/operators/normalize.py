@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import types as T
 
-from tokenscope.functions.coerce import double_from_text, long_from_text, prompt_length_from_text
+from tokenscope.functions.coerce import bounded_plus, double_from_text, long_from_text, prompt_length_from_text
 from tokenscope.functions.jsonmaps import dedupe_keys_last_wins
 from tokenscope.functions.text import normalize_key
 from tokenscope.functions.timefmt import epoch_ms_text_to_ts
@@ -193,7 +193,7 @@ def normalize_events(batches: DataFrame, stream_partitions: int | None = None) -
     for name in records:
         columns[name] = F.col(name)
     typed = maps.select(*[expr.alias(name) for name, expr in columns.items()])
-    total = F.coalesce("input_tokens", F.lit(0)) + F.coalesce("output_tokens", F.lit(0))
+    total = bounded_plus(F.coalesce("input_tokens", F.lit(0)), F.coalesce("output_tokens", F.lit(0)))
     return typed.select(*[c for c in EVENT_COLUMNS if c != "total_tokens"], total.alias("total_tokens"))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tokenscope.functions.coerce import bounded_sum
 from tokenscope.functions.timefmt import duration_label, hour_start
 
 
@@ -17,7 +18,7 @@ def global_metrics(events: DataFrame) -> DataFrame:
     return events.agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("user_email").alias("users"),
-        F.sum("total_tokens").cast("bigint").alias("total_tokens"),
+        bounded_sum("total_tokens").cast("bigint").alias("total_tokens"),
     )
 
 
@@ -25,8 +26,8 @@ def overview(events: DataFrame, employees: DataFrame) -> DataFrame:
     """One row: event and employee row counts, output and total token sums (0 when none)."""
     ev = events.agg(
         F.count(F.lit(1)).alias("events"),
-        F.coalesce(F.sum("output_tokens"), F.lit(0)).cast("bigint").alias("output_tokens"),
-        F.coalesce(F.sum("total_tokens"), F.lit(0)).cast("bigint").alias("total_tokens"),
+        F.coalesce(bounded_sum("output_tokens"), F.lit(0)).cast("bigint").alias("output_tokens"),
+        F.coalesce(bounded_sum("total_tokens"), F.lit(0)).cast("bigint").alias("total_tokens"),
     )
     emp = employees.agg(F.count(F.lit(1)).alias("employees"))
     # Both sides are single-row aggregates, so this product is one row.
@@ -58,7 +59,7 @@ def tokens_per_day(events: DataFrame) -> DataFrame:
     """Summed ``total_tokens`` per UTC date; events without a time form a null day, sorted last."""
     return (
         events.groupBy(F.to_date("ts").alias("day"))
-        .agg(F.sum("total_tokens").cast("bigint").alias("tokens"))
+        .agg(bounded_sum("total_tokens").cast("bigint").alias("tokens"))
         .orderBy(F.asc_nulls_last("day"))
     )
 
@@ -148,7 +149,7 @@ def hourly_tokens_series(events: DataFrame) -> DataFrame:
     return (
         events.where(F.col("ts").isNotNull())
         .groupBy(hour_start(F.col("ts")).alias("hour_start"))
-        .agg(F.count(F.lit(1)).alias("events"), F.sum("total_tokens").cast("bigint").alias("tokens"))
+        .agg(F.count(F.lit(1)).alias("events"), bounded_sum("total_tokens").cast("bigint").alias("tokens"))
         .orderBy("hour_start")
     )
 
@@ -196,7 +197,7 @@ def tokens_by_platform(events: DataFrame) -> DataFrame:
         events.groupBy("resource_os_type", "terminal_type")
         .agg(
             F.count(F.lit(1)).alias("events"),
-            F.sum("total_tokens").cast("bigint").alias("tokens"),
+            bounded_sum("total_tokens").cast("bigint").alias("tokens"),
             F.coalesce(F.sum("cost_usd"), F.lit(0.0)).cast("double").alias("cost_usd"),
         )
         .orderBy(F.desc("tokens"), F.asc_nulls_last("resource_os_type"), F.asc_nulls_last("terminal_type"))

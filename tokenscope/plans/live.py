@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tokenscope.functions.coerce import bounded_sum
 from tokenscope.functions.text import normalized_model
 
 
@@ -18,8 +19,8 @@ def live_token_rate_by_model(live: DataFrame) -> DataFrame:
     )
     sums = rows.groupBy("model").agg(
         F.count(F.lit(1)).alias("records"),
-        F.sum("total_tokens").alias("_tokens"),
-        F.sum("prompt_length").alias("_chars"),
+        bounded_sum("total_tokens").alias("_tokens"),
+        bounded_sum("prompt_length").alias("_chars"),
     )
     rate = F.when(F.col("_chars") != 0, F.col("_tokens") / F.col("_chars"))
     return sums.select("model", "records", rate.cast("double").alias("tokens_per_char")).orderBy("model")

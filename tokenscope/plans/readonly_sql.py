@@ -2,8 +2,10 @@
 
 The text is checked before Spark sees it, because ``spark.sql`` runs commands eagerly. Refused:
 empty text; anything not starting with ``SELECT`` after comments (so ``WITH`` too); more than one
-statement; and the JVM-calling functions ``reflect``, ``try_reflect`` and ``java_method``. Comments
-and quoted text are skipped by the check and reach Spark unchanged. Direct file queries
+statement; the JVM-calling functions ``reflect``, ``try_reflect`` and ``java_method``, also in
+backticks; names built by ``IDENTIFIER``; and scripts (``TRANSFORM``, ``MAP`` or ``REDUCE`` with
+``USING 'command'``), at any depth. Comments and quoted text are skipped by the check and reach Spark
+unchanged. Direct file queries
 (``parquet.`/path` ``) are disabled while the statement is analysed. These checks prevent
 accidents; they are not a security boundary. The dialect is Spark SQL, and parameters are bound by
 name (``:name``) through ``args``.
@@ -16,10 +18,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Functions that call into the JVM.
-REFUSED_FUNCTIONS = ("reflect", "try_reflect", "java_method")
+# Functions that call into the JVM, and the clause that can name them by a text.
+REFUSED_FUNCTIONS = ("reflect", "try_reflect", "java_method", "identifier")
 
-_REFUSED = re.compile(r"\b(" + "|".join(REFUSED_FUNCTIONS) + r")\b", re.IGNORECASE)
+_REFUSED = re.compile(r"\b(" + "|".join(REFUSED_FUNCTIONS) + r")\s*\(", re.IGNORECASE)
+# A join lists its columns in parentheses after USING; only a script has a text there.
+_SCRIPT = re.compile(r"\busing\s*r?''", re.IGNORECASE)
 # Quoted text and comments, whichever starts first.
 _SKIPPED = re.compile(
     r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`)|--[^\n]*|/\*.*?\*/""", re.DOTALL)
@@ -29,9 +33,17 @@ class RefusedStatement(ValueError):
     """The statement is not a single read-only SELECT."""
 
 
+def _stand_in(match: re.Match) -> str:
+    """What the check reads in place of quoted text or a comment: a plain name in backticks stays."""
+    quoted = match.group(1) or " "
+    if re.fullmatch(r"`\w+`", quoted):
+        return quoted[1:-1]
+    return "''" if match.group(1) else " "
+
+
 def check_select(sql: str | None) -> None:
     """Raises ``RefusedStatement`` unless the text is a single read-only SELECT."""
-    text = _SKIPPED.sub(lambda match: "''" if match.group(1) else " ", sql or "").strip().rstrip("; \t\r\n")
+    text = _SKIPPED.sub(_stand_in, sql or "").strip().rstrip("; \t\r\n")
     if not text:
         raise RefusedStatement("empty statement")
     if ";" in text:
@@ -41,6 +53,8 @@ def check_select(sql: str | None) -> None:
     found = _REFUSED.search(text)
     if found:
         raise RefusedStatement(f"refused function: {found.group(1)}")
+    if _SCRIPT.search(text):
+        raise RefusedStatement("scripts are not allowed")
 
 
 def run_select(

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tokenscope.functions.coerce import bounded_sum
+
 
 def _check_limit(limit: int, low: int, high: int | None) -> int:
     if not isinstance(limit, int) or isinstance(limit, bool):
@@ -36,7 +38,7 @@ def top_users_by_tokens(events: DataFrame, limit: int = 50) -> DataFrame:
     return (
         events.where(F.col("user_email").isNotNull())
         .groupBy("user_email")
-        .agg(F.count(F.lit(1)).alias("events"), F.sum("total_tokens").cast("bigint").alias("tokens"))
+        .agg(F.count(F.lit(1)).alias("events"), bounded_sum("total_tokens").cast("bigint").alias("tokens"))
         .orderBy(F.desc("tokens"), "user_email")
         .limit(limit)
     )
