@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenscope.jobs import inputs
-from tokenscope.plans import activity, models, people, sequences, sessions, topk
+from tokenscope.plans import activity, billing, models, people, sequences, sessions, topk
 
 
 def global_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,3 +208,11 @@ def tool_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prompt_response_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.prompt_response_latency(inputs.events(spark, data_dir))
+
+
+def peak_request_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return billing.peak_request_load(inputs.events(spark, data_dir))
+
+
+def monthly_practice_bill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return billing.monthly_practice_bill(inputs.events(spark, data_dir), inputs.employees(spark, data_dir))
