@@ -139,7 +139,7 @@ def _group_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(codes[at].view(np.int64)), pa.array(codes[at + 1].view(np.int64)), pa.array(n)], ["head", "tail", "n"])
 
 
-def _bitmap(groups: DataFrame) -> np.ndarray:
+def code_bitmap(groups: DataFrame) -> np.ndarray:
     """One bit per possible value of a code's last 27 bits, set for the codes of ``groups``."""
     bit = F.col("code").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
     # At most 2^21 rows, however many groups there are.
@@ -149,14 +149,18 @@ def _bitmap(groups: DataFrame) -> np.ndarray:
     return bits
 
 
+def in_bitmap(codes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Which codes have their bit set; true for all codes the bitmap was made from."""
+    cell = codes & np.uint64((1 << FILTER_BITS) - 1)
+    return (bits[cell >> np.uint64(6)] >> (codes & np.uint64(63)) & np.uint64(1)) == 1
+
+
 def _frequent(groups: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     """A function for tasks that puts a zero in place of the codes that are not in ``groups``."""
-    shared = groups.sparkSession.sparkContext.broadcast(_bitmap(groups))
+    shared = groups.sparkSession.sparkContext.broadcast(code_bitmap(groups))
 
     def only(codes: np.ndarray) -> np.ndarray:
-        cell = codes & np.uint64((1 << FILTER_BITS) - 1)
-        known = shared.value[cell >> np.uint64(6)] >> (codes & np.uint64(63)) & np.uint64(1)
-        return np.where(known == 1, codes, np.uint64(0))
+        return np.where(in_bitmap(codes, shared.value), codes, np.uint64(0))
 
     return only
 

@@ -2,14 +2,18 @@
 
 Runs of words shared by two documents are seeds. Seeds that lie in the same order in both are
 chained, at a cost for what lies between them, and the texts along a chain are aligned. Where a chain
-holds too many changes, it is split into the passages between them. Every seed its documents to one of them only, the first that has it, so a passage in a thousand documents gives
-a thousand links.
+holds too many changes, it is split into the passages between them. Every seed links its documents to
+one of them only, the first that has it, so a passage in a thousand documents gives a thousand links.
+
+Most seeds stand in one document only. So seeds are counted first, without their places, and only those
+that a bitmap of repeated seeds lets through are kept with their places and joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tokenscope.llm.collocations import code_bitmap, in_bitmap
 from tokenscope.llm.tables import read_table, stored
 
 SEED_WORDS = 5
@@ -31,6 +36,7 @@ SIMILARITY = 0.8
 GAP_COST = 0.1
 
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
+_COUNTED_BITS = np.uint64((1 << 40) - 1)
 
 
 def seeds(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -50,16 +56,37 @@ def seeds(text: str) -> tuple[np.ndarray, np.ndarray]:
     return places, rolled[places]
 
 
-def _seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _seeds_of_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The seeds of a batch in order, once or, where several of its documents have them, twice."""
     for batch in batches:
-        found = [seeds(text or "") for text in batch.column("text").to_pylist()]
-        sizes = [len(places) for places, _ in found]
-        ids = np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), sizes)
-        places = np.concatenate([p for p, _ in found] or [np.empty(0, np.int64)])
-        hashes = np.concatenate([h for _, h in found] or [np.empty(0, np.uint64)])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes.view(np.int64)), pa.array(ids.astype(np.int64)), pa.array(places.astype(np.int32))],
-            ["seed", "doc_id", "place"])
+        # 40 bits tell seeds apart well enough for the bitmap and take less space on the way.
+        found = [np.unique(seeds(text)[1] & _COUNTED_BITS) for text in batch.column("text").to_pylist()]
+        codes, n = np.unique(np.concatenate(found or [np.empty(0, np.uint64)]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(codes, np.minimum(n, 2)).view(np.int64))], ["code"])
+
+
+def _repeated_seeds(texts: DataFrame) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for tasks that gives the seeds found in several documents, and few others, with their places."""
+    # Few seeds repeat within a task. Dealt out before they are counted, they stay in order and compress better.
+    codes = texts.select("text").mapInArrow(_seeds_of_documents, "code long").repartition("code")
+    counts = codes.groupBy("code").agg(F.count(F.lit(1)).alias("n"))
+    repeated = texts.sparkSession.sparkContext.broadcast(code_bitmap(counts.where("n > 1")))
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for text in batch.column("text").to_pylist():
+                places, codes = seeds(text)
+                known = in_bitmap(codes, repeated.value)
+                found.append((places[known], codes[known]))
+            ids = np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), [len(places) for places, _ in found])
+            places = np.concatenate([p for p, _ in found] or [np.empty(0, np.int64)])
+            codes = np.concatenate([c for _, c in found] or [np.empty(0, np.uint64)])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(codes.view(np.int64)), pa.array(ids.astype(np.int64)), pa.array(places.astype(np.int32))],
+                ["seed", "doc_id", "place"])
+
+    return placed
 
 
 def chains(own: np.ndarray, other: np.ndarray) -> list[list[int]]:
@@ -160,23 +187,46 @@ def similar_parts(equal: np.ndarray) -> list[np.ndarray]:
     return found
 
 
+@lru_cache(maxsize=4)
+def _runs(text: str) -> tuple[list[str], dict[tuple[str, ...], int]]:
+    """The words of a text, and the first place of each run of a seed's length. Copies often share the other text."""
+    words = text.lower().split()
+    runs = list(zip(*(words[i:] for i in range(SEED_WORDS)), strict=False))
+    return words, dict(zip(reversed(runs), range(len(runs) - 1, -1, -1), strict=True))
+
+
 def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     columns = ["doc_id", "start", "end", "other_id", "other_start", "other_end", "equal"]
     for batch in batches:
         rows = []
         for row in range(batch.num_rows):
-            doc_id, other_id, places, other_places, text, other_text = (batch.column(c)[row].as_py() for c in (
-                "doc_id", "other_id", "places", "other_places", "text", "other_text"))
-            own, other = text.lower().split(), other_text.lower().split()
-            x, y = np.array(places), np.array(other_places)
-            for chain in chains(x, y):
-                for part in similar_parts(aligned(own, other, [(places[m], other_places[m]) for m in chain])):
+            doc_id, other_id, places, text, other_text = (
+                batch.column(c)[row].as_py() for c in ("doc_id", "other_id", "places", "text", "other_text"))
+            other, first = _runs(other_text)
+            own = text.lower().split()
+            matches = [(place, first[run]) for place in places if (run := tuple(own[place:place + SEED_WORDS])) in first]
+            if not matches:  # different words with the same hash
+                continue
+            for chain in chains(*np.array(matches).T):
+                for part in similar_parts(aligned(own, other, [matches[m] for m in chain])):
                     (start, other_start), (end, other_end) = part[0].tolist(), (part[-1] + 1).tolist()
                     rows.append((doc_id, start, end, other_id, other_start, other_end, len(part)))
         values = list(zip(*rows, strict=True)) or [[]] * len(columns)
         yield pa.RecordBatch.from_arrays([pa.array(v, pa.int64()) for v in values], columns)
 
 
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts with the doc_ids of ``ids``, and few others, found by a bitmap instead of a shuffle."""
+    wanted = texts.sparkSession.sparkContext.broadcast(code_bitmap(ids.toDF("code")))
+
+    def only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+            yield batch.filter(pa.array(in_bitmap(codes, wanted.value)))
+
+    return texts.mapInArrow(only, texts.schema)
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, start, end, other_id, other_start, other_end, equal) per passage found elsewhere.
 
@@ -187,14 +237,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ids, null texts and texts of fewer than eight words have no passages.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-    found = stored(texts.mapInArrow(_seeded, "seed long, doc_id long, place int"), "seeds")
-    firsts = found.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last_id"))
-    firsts = firsts.where("first.doc_id < last_id").select(
-        "seed", F.col("first.doc_id").alias("other_id"), F.col("first.place").alias("other_place"))
-    matches = found.join(firsts, "seed").where("doc_id <> other_id")
-    pairs = matches.groupBy("doc_id", "other_id").agg(F.collect_list(F.struct("place", "other_place")).alias("m"))
-    pairs = pairs.where(F.size("m") > 1).select("doc_id", "other_id", F.col("m.place").alias("places"), F.col("m.other_place").alias("other_places"))
-    both = pairs.join(texts, "doc_id").join(texts.select(F.col("doc_id").alias("other_id"), F.col("text").alias("other_text")), "other_id")
+    found = stored(texts.mapInArrow(_repeated_seeds(texts), "seed long, doc_id long, place int"), "seeds")
+    firsts = found.groupBy("seed").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last_id"))
+    matches = found.join(firsts.where("other_id < last_id").drop("last_id"), "seed").where("doc_id <> other_id")
+    pairs = matches.groupBy("doc_id", "other_id").agg(F.collect_list("place").alias("places"))
+    pairs = stored(pairs.where(F.size("places") > 1), "pairs")
+    others = _texts_of(texts, pairs.select("other_id")).toDF("other_id", "other_text")
+    # The other document first: if many share it, the pairs are then dealt out again by their own documents.
+    both = pairs.join(others, "other_id").join(_texts_of(texts, pairs.select("doc_id")), "doc_id")
     parts = both.mapInArrow(_chained, ", ".join(f"{c} long" for c in (
         "doc_id", "start", "end", "other_id", "other_start", "other_end", "equal")))
     order = Window.partitionBy("doc_id").orderBy("start", "end", "other_id")
