@@ -42,13 +42,15 @@ def test_json_safe_values(spark):
 def test_repack_round_trip(spark, sf001, scratch):
     events = inputs.raw_events(spark, sf001)
     path = f"{scratch}/batches"
-    summary = repack_log_batches(events, path)
+    summary = repack_log_batches(events, path, "000000000042", "/telemetry/packed")
     timed = events.where(F.col("ts").isNotNull())
     assert summary.agg(F.sum("event_count")).first()[0] == timed.count()
     assert summary.where(F.col("event_count") > 10).count() == 0
     per_hour = summary.groupBy("batch_hour").agg(F.count("*").alias("n"), F.max("batch_index").alias("m"))
     assert per_hour.where(F.col("n") != F.col("m") + 1).count() == 0
-    again = normalize_events(read_log_batches(spark, path, fmt="json"))
+    written = read_log_batches(spark, path, fmt="json")
+    assert written.where("owner <> '000000000042' OR logGroup <> '/telemetry/packed' OR logStream IS NULL OR owner IS NULL").count() == 0
+    again = normalize_events(written)
     cols = ["id", "ts", "body", "raw_attributes", "raw_resource"]
 
     def bag(df):

@@ -123,3 +123,12 @@ def test_prompt_length_feature(spark):
     # Prompts made up for the test; without a length column the prompt's characters are counted.
     prompts = spark.createDataFrame([("héllo",), (None,)], "prompt string")
     assert [r[0] for r in prompts.select(features.prompt_length_feature(prompts)).collect()] == [5, 0]
+
+
+def test_a_lost_model_is_an_error(spark, sf0001, monkeypatch, scratch):
+    from tokenscope.jobs import inputs, ml
+
+    key = (spark.sparkContext.applicationId, sf0001, *inputs.delivered(spark, sf0001, "live_records"))
+    monkeypatch.setitem(ml._saved_models, key, f"{scratch}/gone")
+    with pytest.raises(Exception, match="gone"):
+        ml.score_prediction_requests(spark, sf0001)

@@ -40,9 +40,9 @@ def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_events(log_batches(spark, data_dir))
 
 
-def _delivered(spark: SparkSession, data_dir: str) -> tuple:
-    """Number of log-batch files, and a sum over their names, sizes and times; reads no content."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, "log_batches"))
+def delivered(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Number of a table's files, and a sum over their names, sizes and times; reads no content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, name))
     state = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
     return tuple(files.agg(F.count(F.lit(1)), F.sum(state)).first())
 
@@ -56,7 +56,7 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from tokenscope.plans.ingest import EVENTS, read_event_version, write_events
 
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), *_delivered(spark, data_dir))
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), *delivered(spark, data_dir, "log_batches"))
     with _lock:
         version_path = _loaded.get(key)
         if version_path is not None:

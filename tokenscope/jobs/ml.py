@@ -59,26 +59,21 @@ def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.crossJoin(F.broadcast(limit))
 
 
-_saved_models: dict[tuple[str, str], str] = {}
+_saved_models: dict[tuple, str] = {}
 
 
 def _trained_model_path(spark: SparkSession, data_dir: str) -> str:
-    """Path of the forest trained on the folder's live records, trained and saved once per session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
-    path = _saved_models.get(key)
-    if path is None or not _readable(path):
+    """Path of the forest saved for the folder's live records as they are now.
+
+    It is trained when this session has saved none for them. A saved model that is gone is an error for
+    whoever loads it, and is not trained again.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), *inputs.delivered(spark, data_dir, "live_records"))
+    if key not in _saved_models:
         path = scratch_dir(spark, "token-model")
         token_model.save_model(token_model.fit_token_model(inputs.live_records(spark, data_dir), "forest"), path)
         _saved_models[key] = path
-    return path
-
-
-def _readable(path: str) -> bool:
-    try:
-        token_model.load_model(path)
-        return True
-    except Exception:
-        return False
+    return _saved_models[key]
 
 
 def train_token_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,10 +17,9 @@ from tokenscope.operators.ordinal import rank_within_groups
 
 def pack_log_batches(
     events: DataFrame,
+    owner: str,
+    log_group: str,
     batch_size: int = 10,
-    owner: str | None = None,
-    log_group: str | None = None,
-    log_stream: str | None = None,
     subscription_filters: list[str] | None = None,
 ) -> DataFrame:
     """Events with a time -> one row per batch: summary columns plus the raw delivery layout.
@@ -28,7 +27,8 @@ def pack_log_batches(
     Summary: ``batch_hour``, ``batch_index`` (0-based within the hour), ``event_count``,
     ``first_event_id`` and ``year``, ``month``, ``day`` of the first event. Layout columns:
     ``messageType``, ``owner``, ``logGroup``, ``logStream``, ``subscriptionFilters`` and
-    ``logEvents`` (``id``, epoch-ms ``timestamp`` text, ``message`` JSON text).
+    ``logEvents`` (``id``, epoch-ms ``timestamp`` text, ``message`` JSON text). A batch has the log
+    stream that delivered its first event.
     """
     if batch_size < 1:
         raise ValueError("batch_size must be positive")
@@ -46,10 +46,11 @@ def pack_log_batches(
         "id",
         ts_to_epoch_ms(F.col("ts")).cast("string").alias("timestamp"),
         message.alias("message"),
+        "record_logStream",
     )
     ranked = rank_within_groups(slim, ["batch_hour"], [F.col("ts").asc(), F.col("id").asc_nulls_last()])
     batched = ranked.withColumn("batch_index", F.floor(F.col("_rank") / batch_size).cast("bigint"))
-    element = F.struct("ts", F.col("id").alias("id"), "timestamp", "message")
+    element = F.struct("ts", F.col("id").alias("id"), "timestamp", "message", "record_logStream")
     grouped = batched.groupBy("batch_hour", "batch_index").agg(
         F.count(F.lit(1)).alias("event_count"),
         F.array_sort(F.collect_list(element)).alias("_events"),
@@ -66,9 +67,9 @@ def pack_log_batches(
         F.month(first_ts).cast("bigint").alias("month"),
         F.dayofmonth(first_ts).cast("bigint").alias("day"),
         F.lit("DATA_MESSAGE").alias("messageType"),
-        F.lit(owner).cast("string").alias("owner"),
-        F.lit(log_group).cast("string").alias("logGroup"),
-        F.lit(log_stream).cast("string").alias("logStream"),
+        F.lit(owner).alias("owner"),
+        F.lit(log_group).alias("logGroup"),
+        F.col("_events")[0]["record_logStream"].alias("logStream"),
         filters.alias("subscriptionFilters"),
         F.transform(
             "_events", lambda e: F.struct(e["id"].alias("id"), e["timestamp"].alias("timestamp"), e["message"].alias("message"))

@@ -38,12 +38,12 @@ def export_events_json(events: DataFrame, path: str) -> DataFrame:
     return records
 
 
-def repack_log_batches(events: DataFrame, path: str, batch_size: int = 10, **layout) -> DataFrame:
+def repack_log_batches(events: DataFrame, path: str, owner: str, log_group: str, **layout) -> DataFrame:
     """Packs events into per-hour batches, writes them as log-batch JSON lines, returns summaries.
 
     The ordering work is checkpointed inside ``pack_log_batches``, so the write and the returned
     summary read the same positions without recomputing the sort.
     """
-    batches = pack_log_batches(events, batch_size, **layout)
+    batches = pack_log_batches(events, owner, log_group, **layout)
     write_log_batches(batches, path)
     return batches.select(*BATCH_SUMMARY_COLUMNS)
