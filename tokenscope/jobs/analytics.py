@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenscope.jobs import inputs
-from tokenscope.plans import activity, billing, models, people, sequences, sessions, topk
+from tokenscope.plans import accounts, activity, billing, models, people, sequences, sessions, topk
 
 
 def global_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,3 +216,7 @@ def peak_request_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_practice_bill(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.monthly_practice_bill(inputs.events(spark, data_dir), inputs.employees(spark, data_dir))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.user_retention(inputs.events(spark, data_dir))
