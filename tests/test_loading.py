@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.conftest import make_batches, one_event
 from tokenscope.jobs import inputs
 from tokenscope.operators.normalize import normalize_events
-from tokenscope.operators.quality import dedupe_events, problem_events
+from tokenscope.operators.quality import dedupe_events, dedupe_whole_events, problem_events
 from tokenscope.plans import activity, ingest, models, sessions, topk
 from tokenscope.plans.rollup import load_rollup, merge_increment
 from tokenscope.plans.sessions import user_daily_rollup
@@ -93,6 +93,14 @@ def test_dedupe_keeps_one_whole_copy_per_id(spark, odd):
     assert deduped.select(*whole).subtract(events.select(*whole)).count() == 0
 
 
+def test_dedupe_of_whole_rows_gathers_only_repeated_ids(spark, capsys):
+    rows = [(i, f"text {i}") for i in range(50)] + [(7, "text 7"), (7, "text 7"), (None, "no id"), (None, "no id")]
+    deduped = dedupe_whole_events(spark.createDataFrame(rows, "id long, body string"))
+    assert sorted(deduped.collect(), key=str) == sorted(set(rows), key=str)
+    deduped.explain()
+    assert "LeftAnti" in capsys.readouterr().out
+
+
 def test_rollup_merge_is_idempotent_and_equals_batch(spark, sf0001, scratch):
     events = inputs.raw_events(spark, sf0001)
     first = events.where(F.col("record_day") % 2 == 0)
