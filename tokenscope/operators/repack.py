@@ -54,15 +54,16 @@ def pack_log_batches(
     grouped = batched.groupBy("batch_hour", "batch_index").agg(
         F.count(F.lit(1)).alias("event_count"),
         F.array_sort(F.collect_list(element)).alias("_events"),
-        F.min("ts").alias("_first_ts"),
+        # Apart from the list, so that the summary columns alone never gather the messages.
+        F.min(F.struct("ts", "id")).alias("_first"),
     )
-    first_ts = F.col("_first_ts")
+    first_ts = F.col("_first.ts")
     filters = F.array(*[F.lit(s) for s in (subscription_filters or [])]).cast("array<string>")
     return grouped.select(
         "batch_hour",
         "batch_index",
         "event_count",
-        F.col("_events")[0]["id"].alias("first_event_id"),
+        F.col("_first.id").alias("first_event_id"),
         F.year(first_ts).cast("bigint").alias("year"),
         F.month(first_ts).cast("bigint").alias("month"),
         F.dayofmonth(first_ts).cast("bigint").alias("day"),
