@@ -27,6 +27,8 @@ def test_json_records_are_ordered_complete_and_safe(spark, sf001, scratch):
     assert "T" in first["ts"] and len(first["event_date"]) == 10
     lines = spark.read.text(f"{scratch}/json").collect()
     assert len(lines) == len(rows)
+    written = spark.read.format("binaryFile").load(f"{scratch}/json").agg(F.sum("length")).first()[0]
+    assert written < sum(len(r["record"]) for r in rows) / 4
 
 
 def test_json_safe_values(spark):
@@ -68,6 +70,8 @@ def test_batches_written_as_json_lines_read_back(spark, scratch):
 
     write_log_batches(batches, f"{scratch}/b")
     assert read_log_batches(spark, f"{scratch}/b", fmt="json").count() == 1
+    written = spark.read.format("binaryFile").load(f"{scratch}/b").select("path").collect()
+    assert written and all(r["path"].endswith(".json.gz") for r in written)
 
 
 def test_employee_csv_round_trip(spark, odd, scratch):

@@ -32,9 +32,12 @@ def events_json_records(events: DataFrame) -> DataFrame:
 
 
 def export_events_json(events: DataFrame, path: str) -> DataFrame:
-    """Writes the JSON records as UTF-8 JSON lines in ``seq`` order; returns (seq, record)."""
+    """Writes the JSON records as gzipped UTF-8 JSON lines in ``seq`` order; returns (seq, record).
+
+    Every record repeats the names of all columns, so the plain text takes many times the room.
+    """
     records = events_json_records(events)
-    records.select("record").write.mode("errorifexists").option("encoding", "UTF-8").text(path)
+    records.select("record").write.mode("errorifexists").option("encoding", "UTF-8").option("compression", "gzip").text(path)
     return records
 
 
