@@ -21,20 +21,21 @@ from pyspark.sql import functions as F
 
 from tokenscope.llm.components import connected_components
 from tokenscope.llm.tables import read_table, stored
+from tokenscope.operators.enrich import fits_broadcast
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 COORDINATES = 256
-#: Bands of four coordinates each: of pairs at the similarity that counts, 1 in 5,000 shares none.
-BANDS = 16
+#: Bands of four coordinates each: of pairs at the similarity that counts, 1 in 300,000 shares none.
+BANDS = 24
 BAND_ROWS = 4
 #: Bits kept of each coordinate to estimate similarities.
 COORDINATE_BITS = 3
-#: A pair is compared exactly when its signatures suggest this similarity: almost three standard
+#: A text is compared with a hub when their signatures suggest this similarity: over four standard
 #: deviations below the one that counts.
-ESTIMATE = 0.725
-#: Members of a small bucket that all others are compared with in one pass.
-HUBS = 2
+ESTIMATE = 0.68
+#: Texts of one part of a large bucket; a task compares two parts.
+PART_TEXTS = 2048
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
@@ -139,11 +140,11 @@ def _lists(rows: np.ndarray, present: np.ndarray) -> pa.ListArray:
 
 
 def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with about a million bytes of text each, 1 to 50,000 rows."""
+    """Slices of a batch with about half a million bytes of text each, 1 to 50,000 rows."""
     size = np.cumsum(pa.compute.binary_length(batch.column("text")).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(size):
-        stop = max(start + 1, int(np.searchsorted(size, (size[start - 1] if start else 0) + 1_000_000, "right")))
+        stop = max(start + 1, int(np.searchsorted(size, (size[start - 1] if start else 0) + 500_000, "right")))
         stop = min(stop, start + 50_000)
         yield batch.slice(start, stop - start)
         start = stop
@@ -210,73 +211,105 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(keep)
 
 
+def _texts(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """(copy, text) of the distinct texts named by ``copies`` (copy); only these leave their place."""
+    copies = stored(copies.distinct(), "copies")
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("copy", F.unhex(F.md5("text")))
+    wanted = texts.join(F.broadcast(copies) if fits_broadcast(copies) else copies, "copy", "left_semi")
+    return wanted.groupBy("copy").agg(F.any_value("text").alias("text"))
+
+
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, id_a, b, id_b) whose texts are similar enough, as links (a, b)."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    """The pairs (a, b) whose texts are similar enough."""
+    pairs = stored(pairs, "near-pairs")
+    texts = stored(_texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("copy"))), "near-texts")
     for side in ("a", "b"):
-        own = texts.select(F.col("doc_id").alias(f"id_{side}"), F.col("text").alias(f"text_{side}"))
-        # A repeated doc_id may carry another text: the digest picks the right row.
-        pairs = (pairs.join(own, f"id_{side}").where(F.unhex(F.md5(f"text_{side}")) == F.col(side)))
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_compared, "a binary, b binary").distinct()
+        pairs = pairs.join(texts.select(F.col("copy").alias(side), F.col("text").alias(f"text_{side}")), side)
+    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_compared, "a binary, b binary")
 
 
-def _hub_links(members: DataFrame, docs: DataFrame, hubs: int) -> tuple[DataFrame, DataFrame]:
-    """Compares each member of a bucket with ``hubs`` of them only, so the work grows with the members.
+def _hub_links(members: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Compares each member of a bucket with one of them only, so the work grows with the members.
 
-    Hubs are the members that share buckets with most others, one of each share of the members.
-    Returns the links found between groups, (a, b), and the members without the hubs, which have now
-    met all others of their bucket.
+    This hub is the member that shares buckets with most others. Returns the links found, (a, b), and
+    the members (key, copy) without the hubs, which have now met all others of their bucket.
     """
-    members = members.withColumn("share", F.pmod(F.xxhash64("copy"), F.lit(hubs)))
-    chosen = members.groupBy("key", F.col("share").alias("hub_share")).agg(
-        F.max(F.struct("weight", "copy", "doc_id", "signature", "component")).alias("hub"))
-    met = members.join(chosen, "key").where("copy <> hub.copy").withColumn("hub_signature", F.col("hub.signature"))
-    near = met.where((F.col("component") != F.col("hub.component")) & (_estimate("signature", "hub_signature") >= ESTIMATE))
-    pairs = near.select(F.col("copy").alias("a"), F.col("doc_id").alias("id_a"),
-                        F.col("hub.copy").alias("b"), F.col("hub.doc_id").alias("id_b")).distinct()
-    return stored(_verified(pairs, docs), "near-links"), met.where("share = hub_share").drop("share", "hub_share", "hub", "hub_signature")
-
-
-def _joined_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """``members`` in the groups (copy, component) of all links; only buckets with several groups stay."""
-    placed = members.drop("component").join(groups, "copy", "left").withColumn("component", F.coalesce("component", "copy"))
-    several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    return placed.join(several.select("key"), "key").select(members.columns)
-
-
-def _finer(members: DataFrame) -> DataFrame:
-    """The members in smaller buckets: each key with three groups of four coordinates that no band uses."""
-    longs, groups = COORDINATES // 64, []
-    for i in range(1, 4):
-        shift = (F.pmod("key", F.lit(16)) * 4).cast("int")
-        groups.append(F.xxhash64("key", F.lit(i), *(
-            F.call_function("shiftrightunsigned", F.col("signature")[i + bit * longs], shift).bitwiseAND(F.lit(15)) for bit in range(COORDINATE_BITS))))
-    return members.withColumn("key", F.explode(F.array(*groups))).select(members.columns)
-
-
-def _groups(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """(copy, component) over the distinct texts that have a near copy.
-
-    A first pass through the hubs of the band buckets joins most of a large group. What is left in
-    different groups is dealt into smaller buckets, and meets hub after hub there until a pass finds
-    no more links. No pass compares all members of a bucket.
+    hubs = members.groupBy("key").agg(F.max(F.struct("weight", "copy", "signature")).alias("hub"))
+    met = members.join(hubs, "key").where("copy <> hub.copy").withColumn("hub_signature", F.col("hub.signature"))
+    near = met.where(_estimate("signature", "hub_signature") >= ESTIMATE)
+    pairs = near.select(F.col("copy").alias("a"), F.col("hub.copy").alias("b")).distinct()
+    return stored(_verified(pairs, docs), "near-links"), met.select("key", "copy")
+
+
+def _open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """(key, copy, component, part, other): the members of buckets that still hold several groups.
+
+    A bucket of more than PART_TEXTS members is dealt into parts, and every two parts meet on their own.
+    """
+    placed = members.join(groups, "copy", "left").withColumn("component", F.coalesce("component", "copy"))
+    several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
+    several = several.where("low <> high").select("key", F.ceil(F.col("n") / PART_TEXTS).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64("copy"), F.col("parts")).cast("int")
+    dealt = placed.join(several, "key").withColumn("own", own).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return dealt.select("key", "copy", "component", F.least("own", "with").alias("part"), F.greatest("own", "with").alias("other"))
+
+
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One value for every shingle occurrence of a text, the same in all texts that have as many."""
+    for batch in (part for whole in batches for part in _parts(whole)):
+        owner, found, counts = shingles(batch.column("text").to_pylist())
+        nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        values = _mixed(np.repeat(found, counts) + nth.astype(np.uint64) * _STEP)
+        ends = np.append(0, np.cumsum(np.bincount(owner, counts, batch.num_rows).astype(np.int64)))
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64)))
+        yield pa.RecordBatch.from_arrays([batch.column("copy"), lists], ["copy", "elements"])
+
+
+def bucket_links(bucket: pa.Table) -> pa.Table:
+    """Links (a, b) that join all groups of a bucket (copy, component, elements) with a similar pair between them."""
+    copies, lists = bucket.column("copy").combine_chunks(), bucket.column("elements").combine_chunks()
+    group = bucket.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
+    # Small groups first: the members of the largest one then need no comparison of their own.
+    order = np.lexsort((group, np.bincount(group)[group]))
+    copies, lists, group = copies.take(pa.array(order)), lists.take(pa.array(order)), group[order]
+    sizes = lists.value_lengths().to_numpy()
+    ends = np.append(0, np.cumsum(sizes))
+    values, codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    has, a, b = np.zeros(len(values), np.int32), [], []
+    for i in range(len(group) - 1):
+        if (group[i + 1:] == group[i]).all():
+            continue
+        own = codes[ends[i]:ends[i + 1]]
+        has[own] = 1
+        shared = np.add.reduceat(has[codes[ends[i + 1]:]], ends[i + 1:-1] - ends[i + 1])
+        has[own] = 0
+        for j in np.flatnonzero(shared / (sizes[i] + sizes[i + 1:] - shared) >= SIMILARITY) + i + 1:
+            if group[j] != group[i]:
+                group[group == group[j]] = group[i]
+                a.append(i)
+                b.append(j)
+    return pa.table({"a": copies.take(pa.array(a, pa.int64())), "b": copies.take(pa.array(b, pa.int64()))})
+
+
+def _groups(texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """(copy, component) over those of the distinct ``texts`` (copy, signature, bands) that have a near copy.
+
+    A pass through the hubs of the band buckets joins most of a large group. Where a bucket still
+    holds several groups, all texts of different groups are compared.
     """
+    members = texts.select("copy", F.explode("bands").alias("key"))
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     crowd = stored(members.join(sizes, "key"), "band-members")
     weight = crowd.groupBy("copy").agg(F.sum("n").alias("weight"))
-    crowd = crowd.join(weight, "copy").select("key", "copy", "doc_id", "signature", "weight", F.col("copy").alias("component"))
-    links, _ = _hub_links(crowd, docs, 1)
+    # Signatures are far wider than keys: only texts that share a bucket bring theirs.
+    signed = weight.join(texts.select("copy", "signature"), "copy")
+    links, rest = _hub_links(crowd.select("key", "copy").join(signed, "copy"), docs)
     groups = stored(connected_components(links).withColumnRenamed("node", "copy"), "near-groups")
-    open_members = stored(_finer(_joined_groups(crowd, groups)), "open-members")
-    ids = open_members.select(F.col("doc_id").alias("open_id")).distinct()
-    open_docs = stored(docs.select("doc_id", "text").join(ids, F.col("doc_id").cast("long") == F.col("open_id"), "left_semi"), "open-texts")
-    while True:
-        open_members = stored(_joined_groups(open_members, groups), "open-members")
-        links, open_members = _hub_links(open_members, open_docs, HUBS)
-        if links.isEmpty():
-            return groups
-        known = groups.select(F.col("copy").alias("a"), F.col("component").alias("b"))
-        groups = stored(connected_components(known.unionAll(links)).withColumnRenamed("node", "copy"), "near-groups")
+    left = stored(_open_members(rest, groups), "open-members")
+    elements = _texts(docs, left.select("copy")).mapInArrow(_elements, "copy binary, elements array<long>")
+    more = left.join(elements, "copy").groupBy("key", "part", "other").applyInArrow(bucket_links, "a binary, b binary")
+    known = groups.select(F.col("copy").alias("a"), F.col("component").alias("b"))
+    return stored(connected_components(known.unionAll(more)).withColumnRenamed("node", "copy"), "near-groups")
 
 
 def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -285,9 +318,8 @@ def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     A class is named by the smallest doc_id in it, and by the smallest digest among texts with that id.
     """
     signed = stored(signatures(docs), "signatures")
-    texts = signed.groupBy("copy").agg(F.min(F.struct("doc_id", "signature", "bands")).alias("r"), F.min("doc_id").alias("doc_id"))
-    members = texts.select("copy", "doc_id", F.col("r.signature").alias("signature"), F.explode("r.bands").alias("key"))
-    named = texts.select("copy", "doc_id").join(_groups(members, docs), "copy", "left").withColumn("component", F.coalesce("component", "copy"))
+    texts = signed.groupBy("copy").agg(F.any_value(F.struct("signature", "bands")).alias("r"), F.min("doc_id").alias("doc_id"))
+    named = texts.select("copy", "doc_id").join(_groups(texts.select("copy", "r.signature", "r.bands"), docs), "copy", "left").withColumn("component", F.coalesce("component", "copy"))
     first = named.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "copy")).alias("first"))
     classes = named.join(first, "component").select("copy", F.col("first.doc_id").alias("class_id"), F.col("first.copy").alias("class_copy"))
     return signed.select("doc_id", "copy"), classes
@@ -299,8 +331,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     Documents with equal texts, or linked by a weighted Jaccard similarity of at least 0.8 over
     five-word shingles, directly or through others, share a class, named by its smallest doc_id.
     A null text counts as empty, and empty texts equal each other. Rows with a null doc_id belong
-    to classes as well, but are not compared beyond exact copies unless a copy has an id. Repeated
-    rows come back repeated; an empty table gives an empty result.
+    to classes as well. Repeated rows come back repeated; an empty table gives an empty result.
     """
     rows, classes = _classes(docs)
     return rows.join(classes, "copy").select("doc_id", "class_id")
