@@ -151,7 +151,7 @@ def code_bitmap(groups: DataFrame) -> np.ndarray:
 
 def in_bitmap(codes: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """Which codes have their bit set; true for all codes the bitmap was made from."""
-    cell = codes & np.uint64((1 << FILTER_BITS) - 1)
+    cell = codes & np.uint64(len(bits) * 64 - 1)
     return (bits[cell >> np.uint64(6)] >> (codes & np.uint64(63)) & np.uint64(1)) == 1
 
 
