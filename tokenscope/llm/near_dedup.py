@@ -26,14 +26,14 @@ from tokenscope.operators.enrich import fits_broadcast
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 COORDINATES = 256
-#: Bands of four coordinates each: of pairs at the similarity that counts, 1 in 300,000 shares none.
-BANDS = 24
+#: Bands of four coordinates each: of pairs at the similarity that counts, 1 in 90 billion shares none.
+BANDS = 48
 BAND_ROWS = 4
 #: Bits kept of each coordinate to estimate similarities.
 COORDINATE_BITS = 3
-#: A text is compared with a hub when their signatures suggest this similarity: over four standard
+#: A text is compared with a hub when their signatures suggest this similarity: nine standard
 #: deviations below the one that counts.
-ESTIMATE = 0.68
+ESTIMATE = 0.55
 #: Texts of one part of a large bucket; a task compares two parts.
 PART_TEXTS = 2048
 
