@@ -63,7 +63,7 @@ class _Coder:
         self.ranks, self.split, self.known = ranks, regex.compile(PATTERN).findall, {}
 
     def learn(self, used: set[str]) -> None:
-        new = used - self.known.keys()
+        new = used.difference(self.known)
         if len(self.known) + len(new) > _REMEMBERED:
             # What the texts use now is what they use most.
             self.known = {piece: self.known[piece] for piece in used & self.known.keys()}
@@ -109,33 +109,44 @@ def _tokens(vocabulary: bytes) -> dict[int, bytes]:
     return {rank: token for token, rank in _parsed(vocabulary).items()}
 
 
-def encoded(text: Column, vocabulary: bytes) -> Column:
-    """Token ids of each text; ``vocabulary`` is the content of a rank file. Null counts as empty."""
+def _encode(texts: pa.Array, vocabulary: bytes) -> pa.Array:
+    ids = list(_coder(vocabulary).encode([text or "" for text in texts.to_pylist()]))
+    ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
+
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        coder = _coder(vocabulary)
-        ids = list(coder.encode([text or "" for text in texts.to_pylist()]))
-        ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
+def _decode(lists: pa.Array, vocabulary: bytes) -> pa.Array:
+    tokens = _tokens(vocabulary)
+    ends = lists.offsets.to_numpy()
+    known, values = lists.is_valid().to_pylist(), lists.values.to_numpy(zero_copy_only=False)
+    return pa.array([
+        b"".join(map(tokens.__getitem__, values[start:end].tolist())) if valid else None
+        for start, end, valid in zip(ends, ends[1:], known, strict=False)
+    ], pa.binary())
 
-    return encode(text)
+
+def encoded(text: Column, vocabulary: bytes) -> Column:
+    """Token ids of each text; ``vocabulary`` is the content of a rank file. Null counts as empty."""
+    return F.arrow_udf(lambda texts: _encode(texts, vocabulary), "array<int>")(text)
 
 
 def decoded(ids: Column, vocabulary: bytes) -> Column:
     """The bytes behind token ids; null for null. Encoding and decoding gives the UTF-8 text back."""
+    return F.arrow_udf(lambda lists: _decode(lists, vocabulary), "binary")(ids)
+
+
+def encoded_and_decoded(text: Column, vocabulary: bytes) -> Column:
+    """Token ids of each text, and the bytes decoded from them: a struct (ids, decoded).
+
+    One Python worker does both, so a task needs the memory of one.
+    """
 
-    @F.arrow_udf("binary")
-    def decode(lists: pa.Array) -> pa.Array:
-        tokens = _tokens(vocabulary)
-        ends = lists.offsets.to_numpy()
-        known, values = lists.is_valid().to_pylist(), lists.values.to_numpy(zero_copy_only=False)
-        return pa.array([
-            b"".join(map(tokens.__getitem__, values[start:end].tolist())) if valid else None
-            for start, end, valid in zip(ends, ends[1:], known, strict=False)
-        ], pa.binary())
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encode(texts, vocabulary)
+        return pa.StructArray.from_arrays([ids, _decode(ids, vocabulary)], ["ids", "decoded"])
 
-    return decode(ids)
+    return both(text)
 
 
 def read_vocabulary(path: str) -> bytes:
@@ -149,8 +160,7 @@ def token_digests(docs: DataFrame, vocabulary: bytes) -> DataFrame:
 
     The digests are of the decimal ids joined by commas, and of the bytes decoded from them.
     """
-    ids = docs.select("doc_id", encoded(F.col("text"), vocabulary).alias("ids"))
-    both = ids.withColumn("decoded", decoded(F.col("ids"), vocabulary))
+    both = docs.select("doc_id", encoded_and_decoded(F.col("text"), vocabulary).alias("both")).select("doc_id", "both.*")
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -161,8 +171,8 @@ def token_digests(docs: DataFrame, vocabulary: bytes) -> DataFrame:
 
 def token_ids(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     """``docs`` with the token ids of the text and the text decoded from them, as training reads it."""
-    ids = docs.withColumn("token_ids", encoded(F.col("text"), vocabulary))
-    return ids.withColumn("decoded_text", decoded(F.col("token_ids"), vocabulary).cast("string"))
+    both = encoded_and_decoded(F.col("text"), vocabulary)
+    return docs.withColumns({"token_ids": both["ids"], "decoded_text": both["decoded"].cast("string")})
 
 
 def byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
