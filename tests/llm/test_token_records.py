@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -55,6 +56,24 @@ def test_records_hold_the_ids_of_whole_texts(spark, tokenizer, tmp_path):
     assert sorted(r.start for r in shuffled) == [r.start for r in found] != [r.start for r in shuffled]
 
 
+def test_words_encoded_together_have_their_own_ids(tokenizer):
+    words = token_records._Words(tokenizer)
+    own = ["it's", "ÉCOLE,", "", "a\x01b", "\x01", "\ttab\n", "<|endoftext|>", "\u0301a", "12", "'s", "ß😀"] + [f"made{i}up" for i in range(250)]
+    words.learn(own)
+    assert words.known == dict(zip(own, words._ids(own), strict=True))
+
+
+def test_workers_forget_the_words_of_ended_tasks(spark, tokenizer, tmp_path):
+    docs = spark.range(4000).selectExpr("id doc_id", "concat('word', id, ' and more') text")
+    token_records.write_records(docs, tokenizer, str(tmp_path / "out"))
+
+    def remembered(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(token_records._words(tokenizer).known)] * batch.num_rows)], ["n"])
+
+    assert {r.n for r in spark.range(0, 40, 1, 8).mapInArrow(remembered, "n long").collect()} == {0}
+
+
 def test_a_changed_record_is_an_error(spark, tokenizer, tmp_path):
     index = token_records.write_records(spark.createDataFrame([(1, "some words")], "doc_id long, text string"), tokenizer, str(tmp_path / "out"))
     (file,) = (tmp_path / "out" / "records").glob("*.tfrecord")

@@ -30,8 +30,12 @@ END_ID = 1
 FILE_BYTES = 128 << 20
 #: Neighbouring records are read together up to this size.
 READ_BYTES = 4 << 20
-#: Tokenised words that a worker remembers at a time, and letters of the texts that it encodes at once.
-_REMEMBERED, _TOGETHER = 1_000_000, 2_000_000
+#: Tokenised words that a task remembers at a time, and letters of the texts that it encodes at once.
+_REMEMBERED, _TOGETHER = 500_000, 1_000_000
+#: Documents whose records are made and written at once.
+_ROWS = 1_000
+#: Words are encoded so many at a time, as one text with this letter between them.
+_JOINED, _BETWEEN = 100, "\x01"
 _HEAD = "<B?q"
 _CRC_BLOCK = 64
 INDEX = "slice int, file string, offset long, bytes long, tokens long, start long"
@@ -105,6 +109,25 @@ class _Words:
         self.tokenizer.encode_special_tokens = True  # a text that spells a special token stays text
         self.width, self.kind = (2, "H") if self.tokenizer.get_vocab_size() <= 1 << 16 else (4, "I")
         self.known: dict[str, bytes] = {}
+        self.between = self._ids([_BETWEEN])[0]
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [array(self.kind, found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, words: list[str]) -> None:
+        """Encodes words many at a time, which takes less time and memory than each by itself."""
+        alone = words
+        if len(self.between) == self.width:
+            alone, plain = [word for word in words if _BETWEEN in word], [word for word in words if _BETWEEN not in word]
+            for group in (plain[i:i + _JOINED] for i in range(0, len(plain), _JOINED)):
+                (data,) = self._ids([f" {_BETWEEN} ".join(group)])
+                borders = np.flatnonzero(np.frombuffer(data, self.kind) == np.frombuffer(self.between, self.kind)) * self.width
+                if len(borders) != len(group) - 1:
+                    alone += group
+                    continue
+                starts, ends = [0, *(borders + self.width).tolist()], [*borders.tolist(), len(data)]
+                self.known.update((word, data[a:b]) for word, a, b in zip(group, starts, ends, strict=True))
+        self.known.update(zip(alone, self._ids(alone), strict=True))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         start = 0
@@ -118,8 +141,7 @@ class _Words:
             new = list(used - self.known.keys())
             if len(self.known) + len(new) > _REMEMBERED:
                 self.known = {word: self.known[word] for word in used & self.known.keys()}
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[word] = array(self.kind, found.ids).tobytes()
+            self.learn(new)
             yield from (b"".join(map(self.known.__getitem__, words)) for words in lists)
             start = stop
 
@@ -156,7 +178,7 @@ def write_records(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_
         store, folder = fs.FileSystem.from_uri(f"{path}/records")
         name, out, offset, start = f"{number:06d}-{uuid.uuid4().hex[:12]}.tfrecord", None, 0, 0
         last = np.array([end_id], f"<u{words.width}").tobytes()
-        for batch in batches:
+        for batch in (whole.slice(i, _ROWS) for whole in batches for i in range(0, whole.num_rows, _ROWS)):
             if out is None:
                 store.create_dir(folder, recursive=True)
                 out = store.open_output_stream(f"{folder}/{name}")
@@ -173,6 +195,9 @@ def write_records(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_
             offset, start = offset + int(sizes.sum()), start + int(tokens.sum())
         if out is not None:
             out.close()
+        # Workers outlive their task; later steps on the same executor need the memory.
+        words.known = {}
+        pa.default_memory_pool().release_unused()
 
     ordered = rows.repartitionByRange(slices, *order).sortWithinPartitions(*order)
     ordered.mapInArrow(write, INDEX).write.parquet(f"{path}/index")
