@@ -27,7 +27,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Letters that stand for the 256 bytes, none of them white space.
 _LETTERS = {byte: chr(0x100 + byte) for byte in range(256)}
 #: Encoded pieces that a worker remembers at a time, and letters of the texts that it encodes at once.
-_REMEMBERED, _TOGETHER = 800_000, 1_000_000
+_REMEMBERED, _TOGETHER = 300_000, 1_000_000
+#: Texts that are encoded and decoded before they go back to Spark.
+_ROWS = 500
 
 
 def _field(number: int, value: bytes | int | float | str) -> bytes:
@@ -142,13 +144,23 @@ def encoded_and_decoded(text: Column, vocabulary: bytes) -> Column:
     """
 
     @F.arrow_udf("ids array<int>, decoded binary")
-    def both(texts: pa.Array) -> pa.Array:
-        ids = _encode(texts, vocabulary)
-        return pa.StructArray.from_arrays([ids, _decode(ids, vocabulary)], ["ids", "decoded"])
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _both(batches, vocabulary)
 
     return both(text)
 
 
+def _both(batches: Iterator[pa.Array], vocabulary: bytes) -> Iterator[pa.Array]:
+    try:
+        for texts in (batch.slice(i, _ROWS) for batch in batches for i in range(0, len(batch), _ROWS)):
+            ids = _encode(texts, vocabulary)
+            yield pa.StructArray.from_arrays([ids, _decode(ids, vocabulary)], ["ids", "decoded"])
+    finally:
+        # Workers outlive their task; later steps on the same executor need the memory.
+        _coder(vocabulary).known = {}
+        pa.default_memory_pool().release_unused()
+
+
 def read_vocabulary(path: str) -> bytes:
     """The content of a rank file on the driver's machine (about a megabyte; tasks get a copy)."""
     with open(path, "rb") as file:

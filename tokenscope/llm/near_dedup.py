@@ -205,10 +205,14 @@ def weighted_jaccard(a: str, b: str) -> float:
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pairs = zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist(), strict=True)
-        keep = pa.array([weighted_jaccard(a, b) >= SIMILARITY for a, b in pairs], pa.bool_())
-        yield batch.select(["a", "b"]).filter(keep)
+    try:
+        for batch in batches:
+            pairs = zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist(), strict=True)
+            keep = pa.array([weighted_jaccard(a, b) >= SIMILARITY for a, b in pairs], pa.bool_())
+            yield batch.select(["a", "b"]).filter(keep)
+    finally:
+        # Workers outlive their task; the remembered texts must not.
+        _counted.cache_clear()
 
 
 def _texts(docs: DataFrame, copies: DataFrame) -> DataFrame:

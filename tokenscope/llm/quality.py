@@ -55,7 +55,8 @@ def statistics(text: str | None) -> list[float]:
 
 @F.arrow_udf(T.ArrayType(T.DoubleType()))
 def text_statistics(text: pa.Array) -> pa.Array:
-    return pa.array([statistics(t) for t in text.to_pylist()], pa.list_(pa.float64()))
+    # One text at a time: a batch of long ones is large.
+    return pa.array([statistics(t.as_py()) for t in text], pa.list_(pa.float64()))
 
 
 @dataclass(frozen=True)
